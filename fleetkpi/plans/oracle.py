@@ -1,0 +1,3 @@
+"""DuckDB SQL twins of the reports, keyed by report name, used to test them."""
+
+ORACLE_SQL: dict[str, str] = {}
