@@ -15,6 +15,7 @@ from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetkpi.functions.expressions import utc_date
@@ -31,7 +32,12 @@ def _upsert_log_writer(out_path: str):
 
 def read_upsert_log(spark: SparkSession, out_path: str, keys: list[str], schema: str) -> DataFrame:
     """Current table of an upsert log: for every key, its row from the latest batch."""
-    log = spark.read.schema(f"{schema}, _batch BIGINT").parquet(f"{out_path}/batch=*")
+    full_schema = f"{schema}, _batch BIGINT"
+    try:
+        log = spark.read.schema(full_schema).parquet(f"{out_path}/batch=*")
+    except AnalysisException:
+        # No batch has produced output yet.
+        log = spark.createDataFrame([], full_schema)
     values = [c for c in log.columns if c not in keys and c != "_batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -43,10 +49,12 @@ def _stream_reader(spark: SparkSession, table: str, path: str, max_files_per_tri
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = path.rstrip("/")
-    # The file source treats a plain path as the partition base folder, which
-    # fails for a table stored as one file. A one-character class turns the
-    # path into a glob that matches exactly the same name, file or folder.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    if not any(ch in path for ch in "*?[{"):
+        # The file source treats a plain path as the partition base folder,
+        # which fails for a table stored as one file. A one-character class
+        # turns the path into a glob matching exactly the same name.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
 
 
 def _run(query: StreamingQuery) -> None:
