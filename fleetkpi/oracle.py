@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_FOLDERS = ("operators", "plans")
+_FOLDERS = ("operators", "plans", "streaming")
 
 
 def sql_twins() -> dict[str, str]:
