@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetkpi.functions.expressions import (
-    MICROS_PER_MINUTE,
     count_where,
     is_false,
     is_true,
@@ -22,6 +21,9 @@ from fleetkpi.functions.expressions import (
 )
 from fleetkpi.sources.tables import ALL, Scope
 
+# Number of shuffle keys over which rows with a NULL join key are spread.
+NULL_KEY_SPREAD = 1024
+
 ORDER_FACT_COLUMNS = (
     "order_id", "fleet_id", "created_date", "created_at", "primary_delivery_id", "completed_n",
     "stack_del", "delivery_time", "bag_time", "del_late", "pickup_waiting", "time_to_pickup",
@@ -98,10 +100,19 @@ def order_rows(orders: DataFrame, outliers: DataFrame, scope: Scope = ALL, same_
         F.col("is_outlier_pickup_distance_manhattan").alias("pickup_flag"),
         F.col("is_outlier_dropoff_distance_manhattan").alias("dropoff_flag"),
     )
-    cond = rows["primary_delivery_id"] == checks["_oid"]
+    # Orders without a primary delivery share the NULL key and would all land
+    # in one shuffle partition. A salt, always 0 on the checks side and
+    # spread only for NULL keys, scatters them without changing any match.
+    salted = rows.withColumn(
+        "_salt", F.when(F.col("primary_delivery_id").isNull(), F.pmod(F.xxhash64("order_id", "created_at"),
+                                                                        F.lit(NULL_KEY_SPREAD))).otherwise(F.lit(0)))
+    # Computed from the row rather than a literal, so the optimizer keeps it
+    # as a join key instead of folding it into a filter.
+    checks = checks.withColumn("_osalt", F.when(F.col("_oid").isNotNull(), F.lit(0).cast("bigint")))
+    cond = (salted["primary_delivery_id"] == checks["_oid"]) & (salted["_salt"] == checks["_osalt"])
     if same_day:
-        cond = cond & (rows["created_date"] == checks["_odate"])
-    joined = rows.join(checks, cond, "left")
+        cond = cond & (salted["created_date"] == checks["_odate"])
+    joined = salted.join(checks, cond, "left")
     return joined.select(
         *[c for c in rows.columns],
         F.coalesce(F.col("has_outlier"), F.lit(False)).alias("has_outlier"),
@@ -134,12 +145,6 @@ def working_hours(working: DataFrame, scope: Scope = ALL) -> DataFrame:
     )
 
 
-DELIVERY_FIELDS = (
-    "id", "is_primary", "delivery_status", "stacked_deliveries", "city_id", "created_at",
-    "rider_near_restaurant_at", "rider_picked_up_at",
-)
-
-
 def flatten_deliveries(orders: DataFrame, scope: Scope = ALL) -> DataFrame:
     """One row per delivery element, carrying its order's fields."""
     exploded = scope.apply(orders).select(
@@ -260,6 +265,3 @@ def delivery_components(orders: DataFrame, scope: Scope = ALL, unit: str = "seco
         F.count_if(F.coalesce(stacked, F.lit(False))).alias("stacked_rows"),
     )
 
-
-def wait_minutes(micros: Column) -> Column:
-    return micros / F.lit(float(MICROS_PER_MINUTE))
