@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetkpi.functions.expressions import hour_bucket, utc_date
+from fleetkpi.session import reliable_checkpoint
 from fleetkpi.operators.simulation import (
     DEFAULT_NAME_LIKE, THRESHOLD_DEFAULT, THRESHOLD_PREFIX, THRESHOLD_TOKEN, threshold_label,
 )
@@ -51,6 +52,17 @@ def run_windows(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scop
                           utc_date("start_ts").alias("ord_date"))
 
 
+def materialised_run_windows(t: Tables, sim_date: Optional[DateLike] = None,
+                             order_days: Scope = Scope()) -> DataFrame:
+    """``run_windows`` written once to the shared checkpoint folder.
+
+    The window table is small (one row per run and fleet) but feeds the
+    read-day list and every range join of a report; materialising it avoids
+    recomputing the simulator-to-delivery join and cuts the lineage.
+    """
+    return reliable_checkpoint(run_windows(t, sim_date, order_days))
+
+
 def run_start_dates(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scope = Scope()) -> DataFrame:
     """Distinct days on which a replay window starts."""
     return run_windows(t, sim_date, order_days).select("ord_date").distinct()
@@ -113,7 +125,7 @@ def orders_in_windows(t: Tables, sim_date: Optional[DateLike] = None, order_days
                       name_like: Optional[str] = DEFAULT_NAME_LIKE, fleets: Optional[Sequence[str]] = None,
                       prefix: str = THRESHOLD_PREFIX, token: str = THRESHOLD_TOKEN) -> DataFrame:
     """Order rows (on window start days) paired with each labelled window of their fleet containing them."""
-    windows = run_windows(t, sim_date, order_days)
+    windows = materialised_run_windows(t, sim_date, order_days)
     days = collect_days(windows)
     labelled = experiment_windows(t, sim_date, order_days, name_like, prefix, token, windows=windows)
     orders = Scope(fleets=fleets).apply(t.fleet_orders, ts_col=None).where(F.col("created_date").isin(days))
@@ -132,7 +144,7 @@ def working_in_windows(t: Tables, sim_date: Optional[DateLike] = None, order_day
     a multiplicity and fanned out again at the end, so copies cost no extra
     join work.
     """
-    windows = run_windows(t, sim_date, order_days)
+    windows = materialised_run_windows(t, sim_date, order_days)
     days = collect_days(windows)
     labelled = experiment_windows(t, sim_date, order_days, name_like, prefix, token, windows=windows)
     distinct_windows = labelled.groupBy(*WINDOW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
@@ -152,7 +164,7 @@ def working_in_windows(t: Tables, sim_date: Optional[DateLike] = None, order_day
 def windows_crossing_midnight(t: Tables, sim_date: Optional[DateLike] = None,
                               order_days: Scope = Scope()) -> DataFrame:
     """Windows that end on a later UTC day than they start, with the orders a start-day-only read loses."""
-    windows = run_windows(t, sim_date, order_days)
+    windows = materialised_run_windows(t, sim_date, order_days)
     days = collect_days(windows)
     crossing = windows.where(utc_date("end_ts") > F.col("ord_date")).select(
         "simulation_run_id", "fleet_id", "start_ts", "end_ts",

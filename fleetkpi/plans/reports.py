@@ -17,7 +17,6 @@ from fleetkpi.functions.expressions import MICROS_PER_HOUR, minutes_plus_seconds
 from fleetkpi.operators import production as prod
 from fleetkpi.operators import simulation as sim
 from fleetkpi.operators import windows as win
-from fleetkpi.session import reliable_checkpoint
 from fleetkpi.sources.tables import ALL, SIM_KPI_COLUMNS, DateLike, Scope, Tables
 
 KEYS = ("fleet_id", "created_date")
@@ -420,14 +419,12 @@ PARTIAL_COLUMNS = (
 def _slice_rows(t: Tables, sim_date, order_days: Scope, name_like, fleets, prefix, token,
                 full_span: bool, per_run: bool) -> DataFrame:
     """Order and working rows labelled with every window containing them, stacked for one aggregate."""
-    windows = win.run_windows(t, sim_date, order_days)
+    windows = win.materialised_run_windows(t, sim_date, order_days)
     labelled = win.experiment_windows(t, sim_date, order_days, name_like, prefix, token, windows=windows)
     if per_run:
         labelled = labelled.distinct()
-    # The labelled windows are small and used by two joins: materialise them once.
-    labelled = reliable_checkpoint(labelled)
     if full_span:
-        spans = labelled.select(F.explode(F.sequence(F.col("ord_date"), utc_date("end_ts"))).alias("ord_date"))
+        spans = windows.select(F.explode(F.sequence(F.col("ord_date"), utc_date("end_ts"))).alias("ord_date"))
         days = win.collect_days(spans)
     else:
         days = win.collect_days(windows)
