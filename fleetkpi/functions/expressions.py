@@ -59,6 +59,16 @@ def count_where(arr: Column | str, pred: Callable[[Column], Column]) -> Column:
     return F.when(arr.isNull(), F.lit(0)).otherwise(n).cast("bigint")
 
 
+def explode_fields(arr: str, fields: dict[str, str]) -> Column:
+    """Explode an array of structs into its elements, keeping only ``fields`` (alias -> path).
+
+    Exploding the whole struct makes the scan read every nested field; zipping
+    the wanted field arrays first lets Parquet read only those. NULL and empty
+    arrays give no row, as with a plain explode.
+    """
+    return F.explode(F.arrays_zip(*[F.col(f"{arr}.{path}").alias(alias) for alias, path in fields.items()]))
+
+
 def mean_of(values: Column) -> Column:
     """Mean of the non-NULL numbers of an array; NULL when there are none."""
     kept = F.filter(values, lambda v: v.isNotNull())

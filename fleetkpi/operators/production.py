@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetkpi.functions.expressions import (
     count_where,
+    explode_fields,
     is_false,
     is_true,
     mean_of,
@@ -170,9 +171,38 @@ def flatten_deliveries(orders: DataFrame, scope: Scope = ALL) -> DataFrame:
     )
 
 
-def delivery_rows(orders: DataFrame, scope: Scope = ALL) -> DataFrame:
-    """Unnested deliveries of in-scope order rows (days and fleets; no time window)."""
-    return flatten_deliveries(orders, scope.without_window())
+# Output name -> path inside a delivery element.
+DELIVERY_PATHS = {
+    "delivery_id": "id",
+    "is_primary": "is_primary",
+    "delivery_status": "delivery_status",
+    "stacked_deliveries": "stacked_deliveries",
+    "city_id": "city_id",
+    "delivery_created_at": "created_at",
+    "rider_near_restaurant_at": "rider_near_restaurant_at",
+    "rider_picked_up_at": "rider_picked_up_at",
+    "bag_time": "timings.bag_time",
+    "delivery_delay": "timings.delivery_delay",
+}
+
+
+def delivery_rows(orders: DataFrame, scope: Scope = ALL, fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Unnested deliveries of in-scope order rows (days and fleets; no time window).
+
+    Only the delivery ``fields`` named (all by default) are read from the
+    nested array; the order's own columns are pruned by the optimizer.
+    """
+    wanted = {k: v for k, v in DELIVERY_PATHS.items() if fields is None or k in fields}
+    exploded = scope.without_window().apply(orders).select(
+        "order_id", "fleet_id", "created_date", "is_preorder",
+        F.col("timings.actual_delivery_time").alias("actual_delivery_time"),
+        F.col("timings.order_delay").alias("order_delay"),
+        F.col("timings.to_vendor_time").alias("to_vendor_time"),
+        explode_fields("deliveries", wanted).alias("d"),
+    )
+    return exploded.select(
+        "order_id", "fleet_id", "created_date", "is_preorder", "actual_delivery_time", "order_delay",
+        "to_vendor_time", *[F.col(f"d.{k}").alias(k) for k in wanted])
 
 
 def completed_condition() -> Column:
@@ -197,7 +227,8 @@ def completed_delivery_kpis(orders: DataFrame, scope: Scope = ALL, unit: str = "
     The time window, if any, applies to the delivery's own ``created_at``.
     """
     div = F.lit(unit_divisor(unit))
-    c = delivery_rows(orders, scope).where(completed_condition() & in_window(scope))
+    c = delivery_rows(orders, scope, ("delivery_id", "delivery_status", "delivery_created_at", "bag_time")) \
+        .where(completed_condition() & in_window(scope))
     return c.groupBy("fleet_id", "created_date").agg(
         F.count("delivery_id").alias("deliveries"),
         (F.avg("actual_delivery_time") / div).alias("avg_delivery_time"),
@@ -209,7 +240,7 @@ def completed_delivery_kpis(orders: DataFrame, scope: Scope = ALL, unit: str = "
 def delivery_lateness(orders: DataFrame, scope: Scope = ALL, unit: str = "seconds") -> DataFrame:
     """Mean non-negative delivery delay per fleet and day, any status."""
     div = F.lit(unit_divisor(unit))
-    late = delivery_rows(orders, scope).where(F.col("delivery_delay") >= 0)
+    late = delivery_rows(orders, scope, ("delivery_delay",)).where(F.col("delivery_delay") >= 0)
     return late.groupBy("fleet_id", "created_date").agg(
         (F.avg("delivery_delay") / div).alias("avg_del_late"),
         F.count(F.lit(1)).alias("late_deliveries"),
@@ -218,14 +249,15 @@ def delivery_lateness(orders: DataFrame, scope: Scope = ALL, unit: str = "second
 
 def stacked_delivery_counts(orders: DataFrame, scope: Scope = ALL) -> DataFrame:
     """Deliveries carried together with others (stacked_deliveries >= 1), any status."""
-    stacked = delivery_rows(orders, scope).where(F.col("stacked_deliveries") >= 1)
+    stacked = delivery_rows(orders, scope, ("delivery_id", "stacked_deliveries")).where(F.col("stacked_deliveries") >= 1)
     return stacked.groupBy("fleet_id", "created_date").agg(
         F.count("delivery_id").alias("stacked_deliveries_count"))
 
 
 def pickup_distance(orders: DataFrame, outliers: DataFrame, scope: Scope = ALL) -> DataFrame:
     """Mean clean pickup metres over deliveries matched to a same-day outlier row."""
-    d = delivery_rows(orders, scope).where(in_window(scope)).select("fleet_id", "created_date", "delivery_id")
+    d = delivery_rows(orders, scope, ("delivery_id", "delivery_created_at")).where(in_window(scope)) \
+        .select("fleet_id", "created_date", "delivery_id")
     checks = scope.days(outliers).select(
         F.col("delivery_id").alias("_oid"),
         F.col("created_date").alias("_odate"),
@@ -247,7 +279,9 @@ def delivery_components(orders: DataFrame, scope: Scope = ALL, unit: str = "seco
     fleet-day, so callers can keep or drop incomplete fleet-days.
     """
     div = F.lit(unit_divisor(unit))
-    d = delivery_rows(orders, scope)
+    d = delivery_rows(orders, scope, ("delivery_id", "delivery_status", "stacked_deliveries", "delivery_created_at",
+                                      "rider_near_restaurant_at", "rider_picked_up_at", "bag_time",
+                                      "delivery_delay"))
     c = completed_condition() & in_window(scope)
     late = F.col("delivery_delay") >= 0
     stacked = F.col("stacked_deliveries") >= 1

@@ -17,11 +17,11 @@ from typing import Optional, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetkpi.functions.expressions import hour_bucket, utc_date
-from fleetkpi.session import reliable_checkpoint
+from fleetkpi.functions.expressions import explode_fields, hour_bucket, utc_date
 from fleetkpi.operators.simulation import (
     DEFAULT_NAME_LIKE, THRESHOLD_DEFAULT, THRESHOLD_PREFIX, THRESHOLD_TOKEN, threshold_label,
 )
+from fleetkpi.session import reliable_checkpoint
 from fleetkpi.sources.tables import DateLike, Scope, Tables, as_date
 
 WINDOW_COLUMNS = ("experiment_id", "threshold", "simulation_run_id", "fleet_id", "start_ts", "end_ts", "ord_date")
@@ -43,7 +43,7 @@ def run_windows(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scop
     """
     sims = sim_day_filter(t.sim_deliveries, sim_date).select("simulation_run_id", "delivery_id")
     deliveries = order_days.days(t.fleet_orders).select(
-        "fleet_id", F.explode("deliveries").alias("d")
+        "fleet_id", explode_fields("deliveries", {"id": "id", "created_at": "created_at"}).alias("d")
     ).select("fleet_id", F.col("d.id").alias("_did"), F.col("d.created_at").alias("_dts"))
     matched = sims.join(deliveries, sims["delivery_id"] == deliveries["_did"])
     windows = matched.groupBy("simulation_run_id", "fleet_id").agg(

@@ -13,7 +13,7 @@ from typing import Optional, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetkpi.functions.expressions import MICROS_PER_HOUR, minutes_plus_seconds, safe_div, utc_date
+from fleetkpi.functions.expressions import MICROS_PER_HOUR, explode_fields, minutes_plus_seconds, safe_div, utc_date
 from fleetkpi.operators import production as prod
 from fleetkpi.operators import simulation as sim
 from fleetkpi.operators import windows as win
@@ -231,7 +231,8 @@ def delivery_kpis_windowed(t: Tables, scope: Scope = ALL) -> DataFrame:
     original product each output row stands for.
     """
     day = delivery_kpis_windowed_day(t, scope).drop("avg_del_late", "stacked_deliveries_count")
-    d = prod.delivery_rows(t.fleet_orders, scope.without_window())
+    d = prod.delivery_rows(t.fleet_orders, scope.without_window(),
+                           ("delivery_id", "delivery_created_at", "delivery_delay", "stacked_deliveries"))
     late = (d.where(F.col("delivery_delay") >= 0)
             .groupBy(*KEYS, "delivery_created_at").agg(F.avg("delivery_delay").alias("avg_del_late"))
             .groupBy(*KEYS, "avg_del_late").agg(F.count(F.lit(1)).alias("_late_n")))
@@ -535,7 +536,7 @@ def completion_rate(t: Tables, sim_date: Optional[DateLike] = None, order_days:
     sims = win.sim_day_filter(t.sim_deliveries, sim_date).select("simulation_run_id", "delivery_id")
     o = order_days.days(t.fleet_orders).select(
         "order_id", "created_at", F.col("timings.actual_delivery_time").alias("_adt"),
-        F.explode("deliveries").alias("d"))
+        explode_fields("deliveries", {"id": "id", "created_at": "created_at"}).alias("d"))
     o = o.select("order_id", "created_at", "_adt", F.col("d.id").alias("_did"), F.col("d.created_at").alias("_dts"))
     matched = sims.join(o, sims["delivery_id"] == o["_did"])
     ends = matched.groupBy(F.col("simulation_run_id").alias("_erun")).agg(F.max("_dts").alias("ended_at"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetkpi.functions.expressions import utc_date
+from fleetkpi.functions.expressions import explode_fields, utc_date
 from fleetkpi.operators.windows import sim_day_filter
 from fleetkpi.sources.tables import SCHEMAS, DateLike, Scope
 
@@ -107,8 +107,9 @@ def run_windows_stream(sim_stream: DataFrame, orders: DataFrame, sim_date: Optio
                        order_days: Scope = Scope()) -> DataFrame:
     """Running first and last replayed delivery time per run and fleet, from a stream of simulator rows."""
     sims = sim_day_filter(sim_stream, sim_date).select("simulation_run_id", "delivery_id")
-    deliveries = order_days.days(orders).select("fleet_id", F.explode("deliveries").alias("d")).select(
-        "fleet_id", F.col("d.id").alias("_did"), F.col("d.created_at").alias("_dts"))
+    deliveries = order_days.days(orders).select(
+        "fleet_id", explode_fields("deliveries", {"id": "id", "created_at": "created_at"}).alias("d")
+    ).select("fleet_id", F.col("d.id").alias("_did"), F.col("d.created_at").alias("_dts"))
     matched = sims.join(deliveries, sims["delivery_id"] == deliveries["_did"])
     return matched.groupBy(*WINDOW_KEYS).agg(F.min("_dts").alias("start_ts"), F.max("_dts").alias("end_ts"))
 

@@ -48,3 +48,12 @@ def test_range_joins_are_equi_joins(spark, data_dir, name):
 def test_no_python_in_plans(spark, data_dir, name):
     text = plan_text(getattr(jobs, name)(spark, str(data_dir / "sf0.01")))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+@pytest.mark.parametrize("name, schema", [
+    ("run_windows", "deliveries:array<struct<id:bigint,created_at:timestamp>>"),
+    ("delivery_lateness", "deliveries:array<struct<timings:struct<delivery_delay:bigint>>>"),
+    ("stacked_delivery_counts", "deliveries:array<struct<id:bigint,stacked_deliveries:bigint>>"),
+])
+def test_only_used_nested_fields_are_read(spark, data_dir, name, schema):
+    assert schema in plan_text(getattr(jobs, name)(spark, str(data_dir / "sf0.01")))
