@@ -400,6 +400,9 @@ def sim_prod_calibration(t: Tables, scope: Scope = ALL) -> DataFrame:
         F.corr(x, y).alias("_corr"),
         F.var_pop(x).alias("_varx"),
     )
+    # Every KPI gets a row, with n = 0 when no fleet-day has both values.
+    names = t.sim_runs.sparkSession.createDataFrame([(p,) for p, _ in CALIBRATION_PAIRS], "kpi STRING")
+    agg = names.join(agg, "kpi", "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
     ok = (F.col("n") >= 2) & (F.col("_varx") > 0)
     return agg.select(
         "kpi", "n",

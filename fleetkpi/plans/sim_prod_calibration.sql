@@ -82,8 +82,10 @@ fit AS (
     FROM long WHERE y IS NOT NULL AND x IS NOT NULL
     GROUP BY kpi
 )
-SELECT kpi, n,
-       CASE WHEN n >= 2 AND varx > 0 THEN slope END AS slope,
-       CASE WHEN n >= 2 AND varx > 0 THEN intercept END AS intercept,
-       CASE WHEN n >= 2 AND varx > 0 AND NOT isnan(r) THEN r * r END AS r2
-FROM fit
+SELECT k.kpi, COALESCE(f.n, 0) AS n,
+       CASE WHEN f.n >= 2 AND f.varx > 0 THEN f.slope END AS slope,
+       CASE WHEN f.n >= 2 AND f.varx > 0 THEN f.intercept END AS intercept,
+       CASE WHEN f.n >= 2 AND f.varx > 0 AND NOT isnan(f.r) THEN f.r * f.r END AS r2
+FROM (VALUES ('deliveries'), ('avg_delivery_time'), ('avg_bag_time'), ('avg_time_to_pickup'), ('working_hours'),
+             ('avg_del_late'), ('stack_rate')) AS k(kpi)
+LEFT JOIN fit f ON f.kpi = k.kpi

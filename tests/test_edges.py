@@ -135,3 +135,11 @@ def test_working_rows_without_orders_give_null_ratios_over_orders(spark):
     t = handmade_tables(spark, extra_working=[(FLEET, NEXT, at(8, day=NEXT), 30.0)])
     rows = {r["created_date"]: r for r in reports.utilisation_kpis(t).collect()}
     assert rows[NEXT]["deliveries"] == 0 and rows[NEXT]["utr"] == 0.0 and rows[NEXT]["logistics_index"] is None
+
+
+def test_calibration_has_a_row_per_kpi_even_without_pairs(spark):
+    # Only one simulated fleet-day exists, so no KPI has two pairs to fit.
+    t = handmade_tables(spark, runs=[(1, 7, "completed")], stats=[(1, dt.date(2024, 2, 12), 50, *[1.0] * 12)])
+    rows = {r["kpi"]: r for r in reports.sim_prod_calibration(t).collect()}
+    assert len(rows) == len(reports.CALIBRATION_PAIRS)
+    assert all(r["slope"] is None and r["n"] <= 1 for r in rows.values())
