@@ -19,3 +19,12 @@ def test_report_matches_twin(spark, data_dir, folder, name):
     root = data_dir / folder
     df = getattr(jobs, name)(spark, str(root))
     assert_same_rows([tuple(r) for r in df.collect()], run_twin(root, TWINS[name]), ordered=name in ORDERED)
+
+
+# The largest tables hold cases the smaller ones lack: malformed and missing
+# tags, and windows whose tail reaches a day read only for another run.
+@pytest.mark.parametrize("name", ["tag_parse_failures", "experiment_tags", "partial_run_kpis_full_span"])
+def test_report_matches_twin_on_largest_tables(spark, data_dir, name):
+    root = data_dir / "sf0.1"
+    df = getattr(jobs, name)(spark, str(root))
+    assert_same_rows([tuple(r) for r in df.collect()], run_twin(root, TWINS[name]))
