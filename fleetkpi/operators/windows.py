@@ -21,7 +21,7 @@ from fleetkpi.functions.expressions import explode_fields, hour_bucket, utc_date
 from fleetkpi.operators.simulation import (
     DEFAULT_NAME_LIKE, THRESHOLD_DEFAULT, THRESHOLD_PREFIX, THRESHOLD_TOKEN, threshold_label,
 )
-from fleetkpi.session import reliable_checkpoint
+from fleetkpi.session import stored_table
 from fleetkpi.sources.tables import DateLike, Scope, Tables, as_date
 
 WINDOW_COLUMNS = ("experiment_id", "threshold", "simulation_run_id", "fleet_id", "start_ts", "end_ts", "ord_date")
@@ -54,13 +54,15 @@ def run_windows(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scop
 
 def materialised_run_windows(t: Tables, sim_date: Optional[DateLike] = None,
                              order_days: Scope = Scope()) -> DataFrame:
-    """``run_windows`` written once to the shared checkpoint folder.
+    """``run_windows`` written once as a table in the shared folder.
 
-    The window table is small (one row per run and fleet) but feeds the
-    read-day list and every range join of a report; materialising it avoids
-    recomputing the simulator-to-delivery join and cuts the lineage.
+    The window table (one row per run and fleet) feeds the read-day list and
+    every range join of a report; storing it avoids recomputing the
+    simulator-to-delivery join, and its measured file size lets the planner
+    broadcast it into the range joins, so order and working rows need no
+    shuffle there, while a window table too large for that is shuffled.
     """
-    return reliable_checkpoint(run_windows(t, sim_date, order_days))
+    return stored_table(run_windows(t, sim_date, order_days), "run_windows")
 
 
 def run_start_dates(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scope = Scope()) -> DataFrame:
@@ -95,30 +97,37 @@ def experiment_windows(t: Tables, sim_date: Optional[DateLike] = None, order_day
     return out.select(*WINDOW_COLUMNS)
 
 
-def window_hours(windows: DataFrame) -> DataFrame:
-    """One row per window and whole hour it touches (the equi-join side of the range join)."""
-    return windows.withColumn(
+def window_hours(windows: DataFrame, window_cols: Sequence[str] = WINDOW_COLUMNS) -> DataFrame:
+    """One row per window and whole hour it touches: the build side of the range join.
+
+    The hour table is written to the shared folder and read back, so the
+    planner sees its real size: a table under the broadcast threshold is
+    broadcast and the rows it is joined with are not shuffled; a larger one
+    is shuffled with them on ``(fleet_id, hour)``.
+    """
+    hours = windows.select(*window_cols).withColumnRenamed("fleet_id", "_wfleet").withColumn(
         "_hour", F.explode(F.sequence(hour_bucket("start_ts"), hour_bucket("end_ts"))))
+    return stored_table(hours, "window_hours")
 
 
-def in_windows(rows: DataFrame, windows: DataFrame, ts_col: str = "created_at",
-               how: str = "inner", window_cols: Sequence[str] = WINDOW_COLUMNS) -> DataFrame:
+def in_window_hours(rows: DataFrame, hours: DataFrame, ts_col: str = "created_at", how: str = "inner") -> DataFrame:
     """Pair each row with every window of its fleet with ``start_ts <= ts <= end_ts``.
 
-    ``rows`` and ``windows`` both carry ``fleet_id``; window columns keep
-    their names (``fleet_id`` is taken from the rows). The hour-expanded
-    window side is small next to production rows; the planner broadcasts it
-    when its measured size allows and otherwise shuffles both sides on
-    ``(fleet_id, hour)``.
+    ``hours`` comes from :func:`window_hours`; window columns keep their
+    names and ``fleet_id`` is taken from the rows.
     """
-    w = window_hours(windows.select(*window_cols)).withColumnRenamed("fleet_id", "_wfleet")
     r = rows.withColumn("_rhour", hour_bucket(ts_col))
     cond = (
-        (r["fleet_id"] == w["_wfleet"]) & (r["_rhour"] == w["_hour"])
-        & (r[ts_col] >= w["start_ts"]) & (r[ts_col] <= w["end_ts"])
+        (r["fleet_id"] == hours["_wfleet"]) & (r["_rhour"] == hours["_hour"])
+        & (r[ts_col] >= hours["start_ts"]) & (r[ts_col] <= hours["end_ts"])
     )
-    joined = r.join(w, cond, how)
-    return joined.drop("_rhour", "_hour", "_wfleet")
+    return r.join(hours, cond, how).drop("_rhour", "_hour", "_wfleet")
+
+
+def in_windows(rows: DataFrame, windows: DataFrame, ts_col: str = "created_at",
+               how: str = "inner", window_cols: Sequence[str] = WINDOW_COLUMNS) -> DataFrame:
+    """Pair each row with every window of its fleet that contains its timestamp (see :func:`in_window_hours`)."""
+    return in_window_hours(rows, window_hours(windows, window_cols), ts_col, how)
 
 
 def orders_in_windows(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scope = Scope(),

@@ -438,8 +438,9 @@ def _slice_rows(t: Tables, sim_date, order_days: Scope, name_like, fleets, prefi
     work = day_scope.apply(t.working_minutes, ts_col=None).where(F.col("created_date").isin(days))
     work = work.select("fleet_id", "created_date", "created_at", (F.col("working_time") / F.lit(60)).alias("working_hrs"))
     cols = ("experiment_id", "threshold", "simulation_run_id", "fleet_id", "start_ts", "end_ts")
-    o = win.in_windows(rows, labelled, window_cols=cols).withColumn("_is_order", F.lit(1))
-    w = win.in_windows(work, labelled, window_cols=cols)
+    hours = win.window_hours(labelled, cols)
+    o = win.in_window_hours(rows, hours).withColumn("_is_order", F.lit(1))
+    w = win.in_window_hours(work, hours)
     return o.unionByName(w, allowMissingColumns=True)
 
 

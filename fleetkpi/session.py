@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,7 +58,15 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
-def reliable_checkpoint(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stored_table(df, label: str):
+    """Write ``df`` as Parquet to a fresh folder under the shared folder and read it back.
+
+    Unlike a checkpoint, the stored files carry their size, so the planner can
+    decide from measured bytes whether the table is small enough to broadcast
+    into the joins that use it; the lineage is cut either way, and the files
+    outlive lost executors.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/{label}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -12,10 +12,10 @@ from fleetkpi.plans import reports
 from fleetkpi.sources.tables import Scope, Tables
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain("formatted")
+        df.explain(mode)
     return out.getvalue()
 
 
@@ -57,3 +57,13 @@ def test_no_python_in_plans(spark, data_dir, name):
 ])
 def test_only_used_nested_fields_are_read(spark, data_dir, name, schema):
     assert schema in plan_text(getattr(jobs, name)(spark, str(data_dir / "sf0.01")))
+
+
+def test_small_window_table_is_broadcast_into_the_range_join(spark, data_dir):
+    # The stored hour table has a measured size, so order and working rows
+    # are joined to it in place instead of being shuffled on (fleet, hour).
+    df = jobs.partial_run_kpis(spark, str(data_dir / "sf0.01"))
+    text = plan_text(df, "simple")
+    range_joins = [line for line in text.splitlines() if "Join" in line and "_wfleet" in line]
+    assert range_joins and all("BroadcastHashJoin" in line for line in range_joins)
+    assert "SortMergeJoin" not in text
