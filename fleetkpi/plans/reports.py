@@ -8,6 +8,7 @@ without multiplying each other.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Optional, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from fleetkpi.functions.expressions import MICROS_PER_HOUR, explode_fields, minu
 from fleetkpi.operators import production as prod
 from fleetkpi.operators import simulation as sim
 from fleetkpi.operators import windows as win
+from fleetkpi.session import stored_table
 from fleetkpi.sources.tables import ALL, SIM_KPI_COLUMNS, DateLike, Scope, Tables
 
 KEYS = ("fleet_id", "created_date")
@@ -265,13 +267,39 @@ PROD_VS_SIM_COLUMNS = (
 )
 
 
+def simulated_days_only(t: Tables, sims: DataFrame, fleet_col: str = "_sfleet", day_col: str = "_sim_day",
+                        outliers: bool = False) -> Tables:
+    """The tables with production rows cut to the fleet-days that some simulation covers.
+
+    Every production measure beside the simulator is keyed by fleet and day
+    and joined to the simulations on that key, so other fleet-days can be
+    dropped before the unnest and the aggregation without changing a result.
+    The key table is stored, so the planner broadcasts it by its measured
+    size (and shuffles it with the rows beyond the threshold). With
+    ``outliers`` the distance checks, which are matched on the order's own
+    day, are cut to the simulated days as well.
+    """
+    keys = stored_table(
+        sims.select(F.col(fleet_col).alias("fleet_id"), F.col(day_col).alias("created_date"))
+        .where(F.col("fleet_id").isNotNull() & F.col("created_date").isNotNull()).distinct(),
+        "simulated_days")
+
+    def keep(df: DataFrame) -> DataFrame:
+        return df.join(keys, list(KEYS), "left_semi")
+
+    bundle = replace(t, fleet_orders=keep(t.fleet_orders), working_minutes=keep(t.working_minutes))
+    if outliers:
+        days = keys.select("created_date").distinct()
+        bundle = replace(bundle, delivery_outliers=t.delivery_outliers.join(days, "created_date", "left_semi"))
+    return bundle
+
+
 def prod_vs_sim(t: Tables, scope: Scope = ALL) -> DataFrame:
     """Delivery KPIs of each fleet-day beside every completed simulation run of it.
 
     Both sides are aggregated before the join, so the join sees one row per
     fleet-day and one per statistics row.
     """
-    p = delivery_kpis(t, scope)
     s = sim.sim_kpis_seconds(t)
     s = s.select(
         F.col("fleet_id").alias("_sfleet"),
@@ -282,6 +310,7 @@ def prod_vs_sim(t: Tables, scope: Scope = ALL) -> DataFrame:
                                                 "rate_stack")],
     )
     s = s.where(F.col("_sim_day").isNotNull() & scope.fleet_condition("_sfleet") & scope.date_condition("_sim_day"))
+    p = delivery_kpis(simulated_days_only(t, s), scope)
     joined = p.join(s, (p["fleet_id"] == s["_sfleet"]) & (p["created_date"] == s["_sim_day"]))
     return joined.select(
         "fleet_id", "created_date", "simulation_run_id",
@@ -326,11 +355,12 @@ def error_dashboard(t: Tables, scope: Scope = ALL, min_year: int = sim.DEFAULT_M
     union of the single days in one job, since every measure is keyed by
     fleet and day and outliers are matched on the order's own day.
     """
-    p = dashboard_production(t, scope).select(*KEYS, *[F.col(c).alias(f"prod_{c}") for c in DASHBOARD_PROD])
     s = sim.sim_dashboard_rows(t, min_year).select(
         F.col("fleet_id").alias("_sfleet"), sim.parse_day("experiment_date").alias("_sim_day"),
         "simulation_run_id", "experiment_date", *[F.col(c).alias(f"sim_{c}") for c in SIM_KPI_COLUMNS])
     s = s.where(scope.fleet_condition("_sfleet") & scope.date_condition("_sim_day"))
+    p = dashboard_production(simulated_days_only(t, s, outliers=True), scope)
+    p = p.select(*KEYS, *[F.col(c).alias(f"prod_{c}") for c in DASHBOARD_PROD])
     joined = p.join(s, (p["fleet_id"] == s["_sfleet"]) & (p["created_date"] == s["_sim_day"]))
     return joined.select(
         *KEYS, "simulation_run_id", "experiment_date",

@@ -67,3 +67,10 @@ def test_small_window_table_is_broadcast_into_the_range_join(spark, data_dir):
     range_joins = [line for line in text.splitlines() if "Join" in line and "_wfleet" in line]
     assert range_joins and all("BroadcastHashJoin" in line for line in range_joins)
     assert "SortMergeJoin" not in text
+
+
+@pytest.mark.parametrize("name", ["error_dashboard", "prod_vs_sim"])
+def test_production_is_cut_to_simulated_fleet_days_before_aggregating(spark, data_dir, name):
+    text = plan_text(getattr(jobs, name)(spark, str(data_dir / "sf0.01")), "simple")
+    semi = [line for line in text.splitlines() if "LeftSemi" in line]
+    assert len(semi) >= 2 and all("BroadcastHashJoin" in line for line in semi)
