@@ -11,29 +11,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetkpi.functions.expressions import MICROS_PER_HOUR, is_true, micros_between, utc_date
+from fleetkpi.session import stored_table
 from fleetkpi.sources.tables import Tables
 
+# Most repeated order ids broadcast to pick out their rows; with more, the
+# rows are shuffled by order id instead.
+REPEATED_IDS_BROADCAST_LIMIT = 2_000_000
+
 
 def _whole_row_groups(orders: DataFrame) -> DataFrame:
     """Distinct whole rows (nested values compared in full, NULL equal to NULL) with their copy count."""
     return orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
+def repeated_id_rows(orders: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
+    """Rows whose order id occurs more than once, the only rows that can have an exact copy.
+
+    Finding the ids shuffles one column; the full rows of those ids alone are
+    then compared. The id set is stored and counted: up to
+    ``broadcast_limit`` ids (default ``REPEATED_IDS_BROADCAST_LIMIT``) it is broadcast, so other rows are never
+    shuffled; a larger set is joined by shuffling the rows on order id,
+    which the whole-row grouping after it reuses.
+    """
+    ids = (orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") >= 2).select(F.col("order_id").alias("_rid")))
+    ids = stored_table(ids, "repeated_order_ids")
+    limit = REPEATED_IDS_BROADCAST_LIMIT if broadcast_limit is None else broadcast_limit
+    side = F.broadcast(ids) if ids.count() <= limit else ids
+    return orders.join(side, orders["order_id"].eqNullSafe(side["_rid"]), "left_semi")
+
+
 def order_quality_report(orders: DataFrame) -> DataFrame:
     """Daily counts of structural problems in the nested orders.
 
-    Identical rows are grouped first; every flag is a function of the whole
-    row, so the daily counts weight each distinct row by its copies.
+    Every flag is a function of the row, so rows are counted where they are
+    read; only copies need whole rows compared, and those are looked for
+    among the rows of repeated order ids.
     """
-    g = _whole_row_groups(orders)
     arr = F.col("deliveries")
     n_primary = F.size(F.filter(arr, lambda d: is_true(d["is_primary"])))
 
     def wait(d):
         return micros_between(d["rider_picked_up_at"], d["rider_near_restaurant_at"])
 
-    flags = g.select(
-        "created_date", "order_id", "_copies",
+    flags = orders.select(
+        "created_date", "order_id",
         arr.isNull().alias("_null"),
         (F.size(arr) == 0).alias("_empty"),
         ((F.size(arr) > 0) & (n_primary == 0)).alias("_no_primary"),
@@ -43,30 +65,33 @@ def order_quality_report(orders: DataFrame) -> DataFrame:
         F.exists(arr, lambda d: F.coalesce(wait(d) >= F.lit(MICROS_PER_HOUR), F.lit(False))).alias("_long"),
     )
 
-    def weighted(flag: str):
-        return F.coalesce(F.sum(F.when(F.col(flag), F.col("_copies"))), F.lit(0)).cast("bigint")
+    def counted(flag: str):
+        return F.count_if(F.coalesce(F.col(flag), F.lit(False))).cast("bigint")
 
-    agg = flags.groupBy("created_date").agg(
-        F.sum("_copies").cast("bigint").alias("rows"),
+    daily = flags.groupBy("created_date").agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count_distinct("order_id").alias("distinct_orders"),
-        F.count(F.lit(1)).alias("_distinct_rows"),
-        weighted("_null").alias("null_deliveries"),
-        weighted("_empty").alias("empty_deliveries"),
-        weighted("_no_primary").alias("no_primary"),
-        weighted("_multi").alias("multi_primary"),
-        weighted("_late").alias("late_partition"),
-        weighted("_early").alias("early_pickups"),
-        weighted("_long").alias("long_waits"),
+        counted("_null").alias("null_deliveries"),
+        counted("_empty").alias("empty_deliveries"),
+        counted("_no_primary").alias("no_primary"),
+        counted("_multi").alias("multi_primary"),
+        counted("_late").alias("late_partition"),
+        counted("_early").alias("early_pickups"),
+        counted("_long").alias("long_waits"),
     )
-    return agg.select(
-        "created_date", "rows", "distinct_orders", (F.col("rows") - F.col("_distinct_rows")).alias("copy_rows"),
+    copies = _whole_row_groups(repeated_id_rows(orders)).groupBy(F.col("created_date").alias("_cdate")).agg(
+        F.sum(F.col("_copies") - F.lit(1)).alias("_copy_rows"))
+    out = daily.join(copies, daily["created_date"].eqNullSafe(copies["_cdate"]), "left")
+    return out.select(
+        "created_date", "rows", "distinct_orders",
+        F.coalesce(F.col("_copy_rows"), F.lit(0)).cast("bigint").alias("copy_rows"),
         "null_deliveries", "empty_deliveries", "no_primary", "multi_primary", "late_partition", "early_pickups",
         "long_waits")
 
 
 def duplicate_orders(orders: DataFrame) -> DataFrame:
     """Order ids stored more than once: rows, distinct versions, fleets and creation span."""
-    g = _whole_row_groups(orders)
+    g = _whole_row_groups(repeated_id_rows(orders))
     agg = g.groupBy("order_id").agg(
         F.sum("_copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("versions"),

@@ -143,3 +143,20 @@ def test_calibration_has_a_row_per_kpi_even_without_pairs(spark):
     rows = {r["kpi"]: r for r in reports.sim_prod_calibration(t).collect()}
     assert len(rows) == len(reports.CALIBRATION_PAIRS)
     assert all(r["slope"] is None and r["n"] <= 1 for r in rows.values())
+
+
+@pytest.mark.parametrize("limit", [0, 10**9])
+def test_copies_found_with_shuffled_or_broadcast_ids(spark, limit, monkeypatch):
+    # Besides the four base orders, order 101 is stored three times (two exact
+    # copies and one later version) and order 102 once. The same answer must come whether the repeated ids are
+    # broadcast or shuffled.
+    from fleetkpi.operators import quality
+    monkeypatch.setattr(quality, "REPEATED_IDS_BROADCAST_LIMIT", limit)
+    copy = (101, FLEET, DAY, at(10), False, None, (60, 0, 60), [])
+    later = (101, FLEET, DAY, at(10, 5), False, None, (60, 0, 60), [])
+    single = (102, FLEET, DAY, at(12), False, None, (60, 0, 60), [])
+    t = handmade_tables(spark, extra_orders=[copy, copy, later, single])
+    dup = quality.duplicate_orders(t.fleet_orders).collect()
+    assert [(r["order_id"], r["rows"], r["versions"]) for r in dup] == [(101, 3, 2)]
+    day = quality.order_quality_report(t.fleet_orders).collect()
+    assert [(r["rows"], r["distinct_orders"], r["copy_rows"]) for r in day] == [(8, 6, 1)]
