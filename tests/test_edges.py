@@ -160,3 +160,16 @@ def test_copies_found_with_shuffled_or_broadcast_ids(spark, limit, monkeypatch):
     assert [(r["order_id"], r["rows"], r["versions"]) for r in dup] == [(101, 3, 2)]
     day = quality.order_quality_report(t.fleet_orders).collect()
     assert [(r["rows"], r["distinct_orders"], r["copy_rows"]) for r in day] == [(8, 6, 1)]
+
+
+def test_completion_rate_by_hand(spark):
+    # Run 1 replays deliveries 11 (order 1, 10:00) and 21 (order 2, 11:00), so
+    # it ends at 11:00: order 1 is done at 10:30, order 2 only at 12:30. Run 2
+    # replays 21 and 31 (order 3, 12:00, no delivery time) and ends at 12:00.
+    # Odd rows: run 1 lists delivery 11 twice and a delivery no order has.
+    day = dt.date(2024, 2, 12)
+    sims = [(1, 11, day), (1, 11, day), (1, 21, day), (1, 999, day), (2, 21, day), (2, 31, day)]
+    t = handmade_tables(spark, sims=sims)
+    got = {r["simulation_run_id"]: (r["orders"], r["completed_orders"], r["ended_at"], r["completion_rate"])
+           for r in reports.completion_rate(t).collect()}
+    assert got == {1: (2, 1, at(11), 0.5), 2: (2, 0, at(12), 0.0)}
