@@ -451,8 +451,11 @@ PARTIAL_COLUMNS = (
 
 
 def _slice_rows(t: Tables, sim_date, order_days: Scope, name_like, fleets, prefix, token,
-                full_span: bool, per_run: bool) -> DataFrame:
-    """Order and working rows labelled with every window containing them, stacked for one aggregate."""
+                full_span: bool, per_run: bool) -> tuple[DataFrame, list]:
+    """Order and working rows labelled with every window containing them, stacked for one aggregate.
+
+    Also returns the days read, which bound every ``created_date`` of the rows.
+    """
     windows = win.materialised_run_windows(t, sim_date, order_days)
     labelled = win.experiment_windows(t, sim_date, order_days, name_like, prefix, token, windows=windows)
     if per_run:
@@ -471,7 +474,7 @@ def _slice_rows(t: Tables, sim_date, order_days: Scope, name_like, fleets, prefi
     hours = win.window_hours(labelled, cols)
     o = win.in_window_hours(rows, hours).withColumn("_is_order", F.lit(1))
     w = win.in_window_hours(work, hours)
-    return o.unionByName(w, allowMissingColumns=True)
+    return o.unionByName(w, allowMissingColumns=True), days
 
 
 def _partial_measures() -> list[Column]:
@@ -500,10 +503,16 @@ def partial_run_kpis(t: Tables, sim_date: Optional[DateLike] = None, order_days:
     working-time scans. ``per_run`` keys the result by run as well and counts
     copied windows once.
     """
-    rows = _slice_rows(t, sim_date, order_days, name_like, fleets, prefix, token, full_span, per_run)
+    return _partial_run_kpis_and_days(t, sim_date, order_days, name_like, fleets, prefix, token, full_span,
+                                      per_run)[0]
+
+
+def _partial_run_kpis_and_days(t: Tables, sim_date, order_days: Scope, name_like, fleets, prefix, token,
+                               full_span: bool, per_run: bool) -> tuple[DataFrame, list]:
+    rows, days = _slice_rows(t, sim_date, order_days, name_like, fleets, prefix, token, full_span, per_run)
     keys = ["experiment_id", "simulation_run_id", "fleet_id", "created_date", "threshold"] if per_run else \
         ["experiment_id", "fleet_id", "created_date", "threshold"]
-    return rows.groupBy(*keys).agg(*_partial_measures()).orderBy("created_date")
+    return rows.groupBy(*keys).agg(*_partial_measures()).orderBy("created_date"), days
 
 
 def approx_window_orders(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scope = ALL,
@@ -511,7 +520,7 @@ def approx_window_orders(t: Tables, sim_date: Optional[DateLike] = None, order_d
                          prefix: str = sim.THRESHOLD_PREFIX, token: str = sim.THRESHOLD_TOKEN,
                          rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct orders per partial-run key, with fixed memory per group."""
-    rows = _slice_rows(t, sim_date, order_days, name_like, fleets, prefix, token, False, False)
+    rows, _ = _slice_rows(t, sim_date, order_days, name_like, fleets, prefix, token, False, False)
     rows = rows.where(F.col("_is_order").isNotNull())
     return rows.groupBy("experiment_id", "fleet_id", "created_date", "threshold").agg(
         F.approx_count_distinct("order_id", rsd).alias("orders_approx"))
@@ -540,9 +549,15 @@ def partial_prod_vs_sim(t: Tables, sim_date: Optional[DateLike] = None, order_da
 def slice_coverage(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scope = ALL,
                    name_like: Optional[str] = sim.DEFAULT_NAME_LIKE, fleets: Optional[Sequence[str]] = None,
                    prefix: str = sim.THRESHOLD_PREFIX, token: str = sim.THRESHOLD_TOKEN) -> DataFrame:
-    """Share of each fleet-day's distinct orders and rider hours that a replayed slice covers."""
-    p = partial_run_kpis(t, sim_date, order_days, name_like, fleets, prefix, token)
+    """Share of each fleet-day's distinct orders and rider hours that a replayed slice covers.
+
+    Slices only cover the days read for them, so the whole-day totals are
+    computed for those days alone.
+    """
+    p, days = _partial_run_kpis_and_days(t, sim_date, order_days, name_like, fleets, prefix, token, False, False)
     day_scope = Scope(fleets=fleets)
+    t = replace(t, fleet_orders=t.fleet_orders.where(F.col("created_date").isin(days)),
+                working_minutes=t.working_minutes.where(F.col("created_date").isin(days)))
     day_orders = day_scope.apply(t.fleet_orders, ts_col=None).groupBy(
         F.col("fleet_id").alias("_f1"), F.col("created_date").alias("_d1")).agg(
         F.count_distinct("order_id").alias("day_orders"))
