@@ -14,8 +14,8 @@ from fleetkpi.functions.expressions import MICROS_PER_HOUR, is_true, micros_betw
 from fleetkpi.session import stored_table
 from fleetkpi.sources.tables import Tables
 
-# Most repeated order ids broadcast to pick out their rows; with more, the
-# rows are shuffled by order id instead.
+# Most repeated order ids broadcast to pick out their rows; with more, all
+# rows go to the whole-row grouping.
 REPEATED_IDS_BROADCAST_LIMIT = 2_000_000
 
 
@@ -25,20 +25,23 @@ def _whole_row_groups(orders: DataFrame) -> DataFrame:
 
 
 def repeated_id_rows(orders: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
-    """Rows whose order id occurs more than once, the only rows that can have an exact copy.
-
-    Finding the ids shuffles one column; the full rows of those ids alone are
-    then compared. The id set is stored and counted: up to
-    ``broadcast_limit`` ids (default ``REPEATED_IDS_BROADCAST_LIMIT``) it is broadcast, so other rows are never
-    shuffled; a larger set is joined by shuffling the rows on order id,
-    which the whole-row grouping after it reuses.
+    """Rows that can have an exact copy: those whose order id occurs more than once.
+
+    Finding the ids shuffles one column. The id set is stored and counted; up
+    to ``broadcast_limit`` ids (default ``REPEATED_IDS_BROADCAST_LIMIT``) it
+    is broadcast and picks out their rows where they are read, so only those
+    rows are later shuffled whole. With more repeated ids every row is kept:
+    the whole-row grouping then shuffles all rows by a hash of every column,
+    which spreads even an order id holding a large share of the rows, where
+    a join on order id would put all of them in one task.
     """
     ids = (orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") >= 2).select(F.col("order_id").alias("_rid")))
     ids = stored_table(ids, "repeated_order_ids")
     limit = REPEATED_IDS_BROADCAST_LIMIT if broadcast_limit is None else broadcast_limit
-    side = F.broadcast(ids) if ids.count() <= limit else ids
-    return orders.join(side, orders["order_id"].eqNullSafe(side["_rid"]), "left_semi")
+    if ids.count() > limit:
+        return orders
+    return orders.join(F.broadcast(ids), orders["order_id"].eqNullSafe(ids["_rid"]), "left_semi")
 
 
 def order_quality_report(orders: DataFrame) -> DataFrame:
