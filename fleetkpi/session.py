@@ -19,9 +19,25 @@ DEFAULT_CONF = {
 }
 
 
+# Partition sizing for cluster runs over large tables, used where neither the
+# caller nor the cluster sets these: many initial shuffle partitions that
+# adaptive execution merges up to the advisory size, and scan splits of the
+# same size, so no task holds more than a few hundred megabytes.
+CLUSTER_SIZING = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "fleetkpi",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the reports expect."""
+    """Create or reuse a session with the settings the reports expect.
+
+    Without ``shuffle_partitions`` the session gets ``CLUSTER_SIZING`` for
+    every key the cluster's own configuration leaves unset; with it (small
+    local runs) the given number of shuffle partitions is used as is.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -31,7 +47,13 @@ def build_session(master: str | None = None, app_name: str = "fleetkpi",
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not shuffle_partitions:
+        configured = spark.sparkContext.getConf()
+        for key, value in CLUSTER_SIZING.items():
+            if key not in conf and not configured.contains(key):
+                spark.conf.set(key, value)
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
