@@ -267,6 +267,11 @@ PROD_VS_SIM_COLUMNS = (
 )
 
 
+# Most simulated fleet-days written into the scan filters as literals; with
+# more, production rows are cut by a semi-join against a stored key table.
+SIMULATED_DAYS_INLINE_LIMIT = 10_000
+
+
 def simulated_days_only(t: Tables, sims: DataFrame, fleet_col: str = "_sfleet", day_col: str = "_sim_day",
                         outliers: bool = False) -> Tables:
     """The tables with production rows cut to the fleet-days that some simulation covers.
@@ -274,23 +279,45 @@ def simulated_days_only(t: Tables, sims: DataFrame, fleet_col: str = "_sfleet",
     Every production measure beside the simulator is keyed by fleet and day
     and joined to the simulations on that key, so other fleet-days can be
     dropped before the unnest and the aggregation without changing a result.
-    The key table is stored, so the planner broadcasts it by its measured
-    size (and shuffles it with the rows beyond the threshold). With
-    ``outliers`` the distance checks, which are matched on the order's own
-    day, are cut to the simulated days as well.
+    Up to ``SIMULATED_DAYS_INLINE_LIMIT`` keys become literal filters: the
+    days and fleets reach the Parquet scans (pruning date partitions) and the
+    exact pairs are checked per row. With more keys, the key table is stored
+    so the planner broadcasts it into a semi-join by its measured size, or
+    shuffles it with the rows beyond the threshold. With ``outliers`` the
+    distance checks, which are matched on the order's own day, are cut to the
+    simulated days as well.
     """
-    keys = stored_table(
-        sims.select(F.col(fleet_col).alias("fleet_id"), F.col(day_col).alias("created_date"))
-        .where(F.col("fleet_id").isNotNull() & F.col("created_date").isNotNull()).distinct(),
-        "simulated_days")
-
-    def keep(df: DataFrame) -> DataFrame:
-        return df.join(keys, list(KEYS), "left_semi")
-
-    bundle = replace(t, fleet_orders=keep(t.fleet_orders), working_minutes=keep(t.working_minutes))
+    keys = (sims.select(F.col(fleet_col).alias("fleet_id"), F.col(day_col).alias("created_date"))
+            .where(F.col("fleet_id").isNotNull() & F.col("created_date").isNotNull()).distinct())
+    # One row past the limit is enough to know the literal form does not
+    # apply; the semi-join below then covers every key.
+    probe = keys.limit(SIMULATED_DAYS_INLINE_LIMIT + 1).collect()
+    if len(probe) <= SIMULATED_DAYS_INLINE_LIMIT:
+        pairs = sorted((r["fleet_id"], r["created_date"]) for r in probe)
+        days = sorted({d for _, d in pairs})
+        fleets = sorted({f for f, _ in pairs})
+        pair_values = [F.struct(F.lit(f).alias("fleet_id"), F.lit(d).alias("created_date")) for f, d in pairs]
+
+        def keep(df: DataFrame) -> DataFrame:
+            if not pairs:
+                return df.where(F.lit(False))
+            return df.where(F.col("created_date").isin(days) & F.col("fleet_id").isin(fleets)
+                            & F.struct("fleet_id", "created_date").isin(pair_values))
+
+        bundle = replace(t, fleet_orders=keep(t.fleet_orders), working_minutes=keep(t.working_minutes))
+        if outliers:
+            bundle = replace(bundle, delivery_outliers=t.delivery_outliers.where(F.col("created_date").isin(days)))
+        return bundle
+
+    stored = stored_table(keys, "simulated_days")
+
+    def semi(df: DataFrame) -> DataFrame:
+        return df.join(stored, list(KEYS), "left_semi")
+
+    bundle = replace(t, fleet_orders=semi(t.fleet_orders), working_minutes=semi(t.working_minutes))
     if outliers:
-        days = keys.select("created_date").distinct()
-        bundle = replace(bundle, delivery_outliers=t.delivery_outliers.join(days, "created_date", "left_semi"))
+        days_table = stored.select("created_date").distinct()
+        bundle = replace(bundle, delivery_outliers=t.delivery_outliers.join(days_table, "created_date", "left_semi"))
     return bundle
 
 

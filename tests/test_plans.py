@@ -70,7 +70,19 @@ def test_small_window_table_is_broadcast_into_the_range_join(spark, data_dir):
 
 
 @pytest.mark.parametrize("name", ["error_dashboard", "prod_vs_sim"])
-def test_production_is_cut_to_simulated_fleet_days_before_aggregating(spark, data_dir, name):
+def test_production_is_cut_to_simulated_fleet_days_at_the_scans(spark, data_dir, name):
     text = plan_text(getattr(jobs, name)(spark, str(data_dir / "sf0.01")), "simple")
-    semi = [line for line in text.splitlines() if "LeftSemi" in line]
+    scans = [line for line in text.splitlines() if "FileScan" in line
+             and ("fleet_orders" in line or "working_minutes" in line)]
+    assert len(scans) >= 2 and all("PushedFilters: [In(created_date" in line for line in scans)
+
+
+@pytest.mark.parametrize("name", ["error_dashboard", "prod_vs_sim"])
+def test_many_simulated_fleet_days_use_a_broadcast_semi_join(spark, data_dir, name, monkeypatch):
+    monkeypatch.setattr(reports, "SIMULATED_DAYS_INLINE_LIMIT", 0)
+    df = getattr(jobs, name)(spark, str(data_dir / "sf0.01"))
+    semi = [line for line in plan_text(df, "simple").splitlines() if "LeftSemi" in line]
     assert len(semi) >= 2 and all("BroadcastHashJoin" in line for line in semi)
+    rows = sorted(map(tuple, df.collect()), key=repr)
+    monkeypatch.setattr(reports, "SIMULATED_DAYS_INLINE_LIMIT", 10_000)
+    assert rows == sorted(map(tuple, getattr(jobs, name)(spark, str(data_dir / "sf0.01")).collect()), key=repr)
