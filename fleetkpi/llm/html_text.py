@@ -94,8 +94,8 @@ class Page:
                     break
             names, mark = self.names(found["rest"])
             self.parents.append(open_nodes[-1])
-            self.kinds.append((f"<{tag}>", *names))
-            self.marked.append(mark or self.marked[open_nodes[-1]])
+            self.kinds.append(names if tag == "div" else (f"<{tag}>", *names))
+            self.marked.append(self.marked[open_nodes[-1]] if mark is None else mark)
             open_tags.append(tag)
             open_nodes.append(len(self.parents) - 1)
         add(source[at:])
@@ -103,12 +103,13 @@ class Page:
 
     @staticmethod
     @lru_cache(10_000)
-    def names(attributes: str) -> tuple[tuple[str, ...], bool]:
-        """Words of an element's class, id and role, without a plural s, and whether it is marked as main text."""
+    def names(attributes: str) -> tuple[tuple[str, ...], bool | None]:
+        """Words of an element's class, id and role, without a plural s, and its mark as main text, if it has one."""
         found = NAMES.findall(attributes)
         words = {word for name, value in found if name.lower() != "data-main"
                  for word in re.findall(r"[a-z]+", value.lower())}
-        return tuple(sorted({word.rstrip("s") for word in words})), any(name.lower() == "data-main" for name, _ in found)
+        mark = next((value.strip("\"'") != "no" for name, value in found if name.lower() == "data-main"), None)
+        return tuple(sorted({word.rstrip("s") for word in words})), mark
 
 
 class ContentModel:

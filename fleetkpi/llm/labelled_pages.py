@@ -1,4 +1,7 @@
-"""Short pages, written for training, in which ``data-main`` marks the elements that hold the main text."""
+"""Short pages, written for training, in which ``data-main`` marks the elements that hold the main text.
+
+``data-main="no"`` marks furniture inside them.
+"""
 
 PAGES = [
     """<body><header class="site-header"><a href="/">Home</a></header><nav class="menu"><ul><li><a href="/a">News</a></li>
@@ -33,4 +36,13 @@ PAGES = [
     class="ads"><p>Cheap flights to warm places are waiting for you today.</p></div><div class="text story body" data-main><p>The
     old library kept its books in a cellar.</p><p>Nobody knew how many there were.</p></div><div class="pagination pager"><a
     href="/2">Next</a></div><div class="disclaimer legal copyright"><p>No liability is taken for these texts.</p></div></div></body>""",
+    """<body><header><h1>City paper</h1><p>Founded long ago.</p></header><article data-main><h1>New park</h1><p>The council voted
+    for a park by the station.</p><div class="ad sponsored" data-main="no"><p>Garden chairs at half price.</p></div><p>Work starts
+    in spring.</p><form data-main="no"><p>Tell us what you think.</p></form><section class="comments" data-main="no"><h3>Readers
+    say</h3><div class="comment"><p>About time, the old yard was ugly.</p></div></section></article></body>""",
+    """<body><main data-main><h2>Soup</h2><nav class="toc menu" data-main="no"><ul><li><a href="#1">Method</a></li></ul></nav><p>Boil the
+    bones for a day.</p><p>Add salt.</p><aside class="sidebar related" data-main="no"><p>Ten other soups to try this week.</p></aside>
+    <div class="share social notice" data-main="no"><p>Tell your friends.</p></div><footer data-main="no"><p>Filed under soups.</p>
+    </footer><div id="comments" class="discussion" data-main="no"><ul><li class="comment reply"><p>Mine burned.</p></li></ul></div>
+    </main></body>""",
 ]

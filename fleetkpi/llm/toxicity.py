@@ -74,20 +74,21 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(out, -40, 40)))
 
     @classmethod
-    def fit(cls, texts: list[bytes], toxic: np.ndarray, width: int = 8, passes: int = 3, group: int = 32,
+    def fit(cls, texts: list[bytes], toxic: np.ndarray, width: int = 8, visits: int = 12_000, group: int = 32,
             rate: float = 0.1, seed: int = 0):
         """Train vectors and softmax together from document labels.
 
         A document counts as toxic if any of its words is, so its probability
         is one minus the product of its words' harmless probabilities. The
-        gradient then reaches the words in proportion to their own part.
+        gradient then reaches the words in proportion to their own part. Every
+        document is visited three times, and more often if there are few.
         """
         rng = np.random.default_rng(seed)
         vectors = rng.normal(0, 0.1, (BUCKETS, width)).astype(np.float32)
         layer, bias = np.c_[-np.ones(width), np.ones(width)].astype(np.float32), -5.0
         vector_size = np.full(BUCKETS, 1e-8, np.float32)
         layer_size = 1e-8
-        for step in range(passes):
+        for _ in range(max(3, -(-visits // max(1, len(texts))))):
             order = rng.permutation(len(texts))
             for start in range(0, len(order), group):
                 batch = order[start:start + group]
