@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,29 +23,46 @@ from fleetkpi.session import stored_table
 SPACE = "\t-\r \x85\xa0  -     　"
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Chunks whose ids a worker remembers before it starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 150_000
+# How byte-level vocabularies cut text, and the characters by which they write bytes that can't be seen.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 END_ID = 1
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
+def merge_ranks(tokenizer_path: str) -> dict[bytes, int]:
+    """The vocabulary of a byte-level tokenizer file as bytes, without its special tokens."""
+    tokenizer = json.loads(Tokenizer.from_file(tokenizer_path).to_str())
+    special = {token["content"] for token in tokenizer["added_tokens"]}
+    hidden = [byte for byte in range(256) if byte not in VISIBLE]
+    byte = {chr(b): b for b in VISIBLE} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    return {bytes(map(byte.__getitem__, token)): number for token, number in tokenizer["model"]["vocab"].items()
+            if token not in special}
+
+
 class ChunkEncoder:
-    """Token ids of texts, with the ids of chunks seen before kept at hand."""
+    """Token ids of texts, with the ids of chunks seen before kept at hand.
+
+    Most words are new to any memory of bounded size, so their merging is left
+    to the faster of two equal encoders of such vocabularies.
+    """
 
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    def __init__(self, ranks: dict[bytes, int]):
+        self.merge = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
-        cut = [CHUNKS.findall(text) for text in texts]
-        new = list({chunk for chunks in cut for chunk in chunks if chunk not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list({chunk for chunks in cut for chunk in chunks})
-        for chunk, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(coded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
+        out = []
+        for text in texts:
+            chunks = CHUNKS.findall(text)
+            if len(self.known) > REMEMBERED:
+                self.known = {}
+            for chunk in set(chunks).difference(self.known):
+                self.known[chunk] = array("I", self.merge(chunk)).tobytes()
+            out.append(b"".join(map(self.known.__getitem__, chunks)))
+        return out
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, tail: int = 512) -> DataFrame:
@@ -58,10 +78,10 @@ def pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, tail: int =
     long texts are cut into as many pieces as they need. Rows that repeat an id
     are cut one by one.
     """
-    vocabulary = Tokenizer.from_file(tokenizer_path).to_str()
+    ranks = merge_ranks(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(vocabulary)
+        encoder = ChunkEncoder(ranks)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in small_batches(batches, most_bytes=2_000_000):
             out: list[list] = [[], [], [], [], []]

@@ -65,7 +65,7 @@ class OrdinalModel:
         start = -np.log(above / (1 - above))
         params = np.r_[np.zeros(x.shape[1]), start[0], np.log(np.maximum(np.diff(start), 1e-3))]
         n, first, second = x.shape[1], np.zeros(len(params)), np.zeros(len(params))
-        rows, x = np.arange(len(y)), x.astype(np.float32)
+        rows, x = np.arange(len(y)), x.astype(np.float32, copy=False)
         for step in range(1, passes + 1):
             cuts = params[n] + np.r_[0, np.cumsum(np.exp(params[n + 1:]))]
             passed = 1 / (1 + np.exp(np.clip(cuts[None, :] - (x @ params[:n].astype(np.float32)).astype(float)[:, None], -40, 40)))
@@ -90,7 +90,7 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - (x @ self.weights)[:, None], -40, 40)))
 
 
-def fit_quality(docs: DataFrame, ratings: DataFrame, most_rows: int = 5000) -> OrdinalModel:
+def fit_quality(docs: DataFrame, ratings: DataFrame, most_rows: int = 4000) -> OrdinalModel:
     """Fit the model on at most ``most_rows`` rated documents, chosen by a hash of their ids.
 
     ``ratings`` holds ``doc_id`` and an integer ``grade``; rows with a null in
