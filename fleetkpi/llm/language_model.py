@@ -22,6 +22,10 @@ SHARD_KEYS = 4_000_000
 # The end of a text is a token that no word can equal, as it is white space.
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
 
+# Bytes of a key and form of a count that travel for each n-gram size. The part of a pair's key that its shard doesn't
+# tell may be short: it is one of a few million there. Counts of pairs may be rounded to seven digits.
+KEY_BYTES, COUNT_FORM = {1: 8, 2: 6}, {1: "<u8", 2: "<f4"}
+
 BLOCKS = ("block long, doc_ids array<long>, training array<boolean>, lengths array<int>, vocabulary binary, "
           "tokens binary")
 REQUESTS = "size int, shard long, block long, keys binary, counts binary"
@@ -96,7 +100,8 @@ def _requests(shard_bits: int):
                                              << np.uint64(64 - shard_bits)) if shard_bits else np.zeros(0, np.int64)
                     for shard, (some, own) in enumerate(zip(np.split(keys, bounds), np.split(counts, bounds))):
                         if len(some):
-                            out.append({"size": size, "shard": shard, "block": row["block"], "keys": some.tobytes(),
+                            short = some.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES[size]]
+                            out.append({"size": size, "shard": shard, "block": row["block"], "keys": short.tobytes(),
                                         "counts": own.tobytes()})
                 yield pa.RecordBatch.from_pylist(out, schema=pa.schema([
                     ("size", pa.int32()), ("shard", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()),
@@ -106,11 +111,15 @@ def _requests(shard_bits: int):
 
 def _count(asked: pd.DataFrame) -> pd.DataFrame:
     """Add up one shard's n-grams over all blocks and answer each block with the corpus counts of its own."""
-    keys, at = np.unique(np.frombuffer(b"".join(asked["keys"]), np.uint64), return_inverse=True)
+    size = int(asked["size"].iloc[0])
+    short = np.frombuffer(b"".join(asked["keys"]), np.uint8).reshape(-1, KEY_BYTES[size])
+    keys = np.zeros((len(short), 8), np.uint8)
+    keys[:, :KEY_BYTES[size]] = short
+    _, at = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
     totals = np.bincount(at, weights=np.frombuffer(b"".join(asked["counts"]), "<u4")).astype(np.int64)
-    ends = np.cumsum([len(own) // 8 for own in asked["keys"]])[:-1]
+    ends = np.cumsum([len(own) // KEY_BYTES[size] for own in asked["keys"]])[:-1]
     out = asked[["size", "shard", "block"]].copy()
-    out["counts"] = [own.astype("<u8").tobytes() for own in np.split(totals[at], ends)]
+    out["counts"] = [own.astype(COUNT_FORM[size]).tobytes() for own in np.split(totals[at], ends)]
     for name, value in (("total", totals.sum()), ("types", (totals > 0).sum()), ("once", (totals == 1).sum()),
                         ("twice", (totals == 2).sum())):
         out[name] = [int(value), *[0] * (len(out) - 1)]
@@ -156,7 +165,7 @@ def language_scores(docs: DataFrame, training: Column, belief: float = 500.0) ->
     def score(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         out = []
         counts = counts.sort_values(["size", "shard"])
-        known = [np.frombuffer(b"".join(counts["counts"][counts["size"] == size]), "<u8").astype(float)
+        known = [np.frombuffer(b"".join(counts["counts"][counts["size"] == size]), COUNT_FORM[size]).astype(float)
                  for size in (1, 2)]
         for row in block.to_dict("records"):
             own = Block(row)
