@@ -6,7 +6,6 @@ and whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
-import re
 from typing import Callable
 
 from pyspark.sql import Column
@@ -66,7 +65,12 @@ def explode_fields(arr: str, fields: dict[str, str]) -> Column:
     the wanted field arrays first lets Parquet read only those. NULL and empty
     arrays give no row, as with a plain explode.
     """
-    return F.explode(F.arrays_zip(*[F.col(f"{arr}.{path}").alias(alias) for alias, path in fields.items()]))
+    return F.explode(pick_fields(arr, fields))
+
+
+def pick_fields(arr: str, fields: dict[str, str]) -> Column:
+    """An array of structs with only ``fields`` (alias -> path), so that a scan reads no others."""
+    return F.arrays_zip(*[F.col(f"{arr}.{path}").alias(alias) for alias, path in fields.items()])
 
 
 def mean_of(values: Column) -> Column:
@@ -100,9 +104,21 @@ def minutes_plus_seconds(micros: Column) -> Column:
     return (sign * (minutes + seconds)).cast("double")
 
 
+def valid_json(text: Column | str) -> Column:
+    """A parsed JSON text; NULL unless the whole text is one JSON value.
+
+    The parser stops after the first value. Text behind it shows once the text
+    stands inside an array and an object.
+    """
+    s = col(text)
+    whole = (F.try_parse_json(F.concat(F.lit("["), s, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), s, F.lit("}"))).isNotNull())
+    return F.when(whole, F.try_parse_json(s))
+
+
 def json_scalar(text: Column | str, path: str) -> Column:
     """Text of the scalar at ``path``; NULL for invalid JSON, a missing key, null, object or array."""
-    value = F.try_variant_get(F.try_parse_json(col(text)), path, "variant")
+    value = F.try_variant_get(valid_json(text), path, "variant")
     kind = F.schema_of_variant(value)
     is_scalar = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
     return F.when(is_scalar, F.try_variant_get(value, "$", "string"))
@@ -110,13 +126,12 @@ def json_scalar(text: Column | str, path: str) -> Column:
 
 def json_kind(text: Column | str, path: str) -> Column:
     """Type name of the value at ``path`` (OBJECT, ARRAY, VOID for null, ...); NULL if absent."""
-    value = F.try_variant_get(F.try_parse_json(col(text)), path, "variant")
+    value = F.try_variant_get(valid_json(text), path, "variant")
     return F.when(value.isNotNull(), F.schema_of_variant(value))
 
 
-def regexp_first(text: Column | str, pattern: str) -> Column:
-    """First match of ``pattern``, or of its first capture group; NULL when nothing matches."""
-    group = 1 if re.compile(pattern).groups else 0
+def regexp_first(text: Column | str, pattern: str, group: int = 0) -> Column:
+    """First match of a Java pattern, or of one of its capture groups; NULL when nothing matches."""
     return F.get(F.regexp_extract_all(col(text), F.lit(pattern), F.lit(group)), F.lit(0))
 
 

@@ -241,6 +241,14 @@ def approx_window_orders(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_window_orders(_tables(spark, root))
 
 
+def slice_lateness(spark: SparkSession, root: str) -> DataFrame:
+    return reports.slice_lateness(_tables(spark, root))
+
+
+def replay_time_errors(spark: SparkSession, root: str) -> DataFrame:
+    return reports.replay_time_errors(_tables(spark, root), spark.read.parquet(f"{root.rstrip('/')}/sim_completions.parquet"))
+
+
 def partial_prod_vs_sim(spark: SparkSession, root: str) -> DataFrame:
     return reports.partial_prod_vs_sim(_tables(spark, root))
 
@@ -258,10 +266,17 @@ def completion_rate(spark: SparkSession, root: str) -> DataFrame:
 def fleet_day_kpis_store(spark: SparkSession, root: str) -> DataFrame:
     """Merge every order day into a fresh stored table, a week per run, and read it back."""
     t = _tables(spark, root)
-    days = win.collect_days(t.fleet_orders.select("created_date"), "created_date")
+    days = win.collect_days(t.fleet_orders.select("created_date").union(t.working_minutes.select("created_date")),
+                            "created_date")
     return store.run_daily(t, _work_folder(spark, "fleet_day_kpis_store"), store.day_batches(days))
 
 
+def current_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Write every order once, in its current version, and read its key figures back."""
+    path = f"{_work_folder(spark, 'current_orders')}/table"
+    return store.write_current_orders(_tables(spark, root).fleet_orders, path)
+
+
 def live_fleet_day_volume(spark: SparkSession, root: str) -> DataFrame:
     folder = _work_folder(spark, "live_fleet_day_volume")
     return live.run_fleet_day_volume(spark, f"{root.rstrip('/')}/fleet_orders.parquet", f"{folder}/table",

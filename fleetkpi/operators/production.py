@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetkpi.functions.expressions import (
     count_where,
     explode_fields,
+    pick_fields,
     is_false,
     is_true,
     mean_of,
@@ -32,9 +33,9 @@ ORDER_FACT_COLUMNS = (
 )
 
 
-def clean_distances(outliers: DataFrame) -> DataFrame:
-    """Distances kept only where their outlier flag is explicitly FALSE (km)."""
-    return outliers.select(
+def clean_distances(outliers: DataFrame, scope: Scope = ALL) -> DataFrame:
+    """Distances of the scope's days, kept only where their outlier flag is explicitly FALSE (km)."""
+    return scope.days(outliers).select(
         "delivery_id",
         "created_date",
         F.when(is_false("is_outlier_pickup_distance_manhattan"), F.col("pickup_distance_manhattan")).alias("pickup_km"),
@@ -42,6 +43,11 @@ def clean_distances(outliers: DataFrame) -> DataFrame:
     )
 
 
+# Delivery fields that the per-order facts need, besides its bag time.
+PRIMARY_FIELDS = {name: name for name in ("id", "is_primary", "delivery_status", "stacked_deliveries",
+                                          "rider_near_restaurant_at", "rider_picked_up_at")}
+
+
 def primary_rows(orders: DataFrame, scope: Scope = ALL) -> DataFrame:
     """One row per in-scope order row and primary delivery, before distance checks are attached.
 
@@ -49,7 +55,7 @@ def primary_rows(orders: DataFrame, scope: Scope = ALL) -> DataFrame:
     one row with a NULL primary id; two primaries give two rows.
     """
     o = scope.apply(orders)
-    arr = F.col("deliveries")
+    arr = pick_fields("deliveries", PRIMARY_FIELDS)
     rows = o.select(
         "order_id",
         "fleet_id",
@@ -59,11 +65,11 @@ def primary_rows(orders: DataFrame, scope: Scope = ALL) -> DataFrame:
         count_where(arr, lambda d: d["delivery_status"] == F.lit("completed")).alias("completed_n"),
         count_where(arr, lambda d: d["stacked_deliveries"] >= 1).alias("stack_del"),
         (F.col("timings.actual_delivery_time") / F.lit(60)).alias("delivery_time"),
-        (mean_of(F.transform(arr, lambda d: d["timings"]["bag_time"])) / F.lit(60)).alias("bag_time"),
+        (mean_of(F.col("deliveries.timings.bag_time")) / F.lit(60)).alias("bag_time"),
         (F.col("timings.order_delay") / F.lit(60)).alias("del_late"),
         (F.col("timings.to_vendor_time") / F.lit(60)).alias("time_to_pickup"),
         micros_between("original_scheduled_pickup_at",
-                       F.array_max(F.transform(arr, lambda d: d["rider_picked_up_at"]))).alias("schedule_offset_us"),
+                       F.array_max("deliveries.rider_picked_up_at")).alias("schedule_offset_us"),
         F.explode_outer(F.filter(arr, lambda d: is_true(d["is_primary"]))).alias("p"),
     )
     wait_us = micros_between("p.rider_picked_up_at", "p.rider_near_restaurant_at")

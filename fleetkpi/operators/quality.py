@@ -14,34 +14,24 @@ from fleetkpi.functions.expressions import MICROS_PER_HOUR, is_true, micros_betw
 from fleetkpi.session import stored_table
 from fleetkpi.sources.tables import Tables
 
-# Most repeated order ids broadcast to pick out their rows; with more, all
-# rows go to the whole-row grouping.
-REPEATED_IDS_BROADCAST_LIMIT = 2_000_000
-
 
 def _whole_row_groups(orders: DataFrame) -> DataFrame:
     """Distinct whole rows (nested values compared in full, NULL equal to NULL) with their copy count."""
     return orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def repeated_id_rows(orders: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
+def repeated_id_rows(orders: DataFrame) -> DataFrame:
     """Rows that can have an exact copy: those whose order id occurs more than once.
 
-    Finding the ids shuffles one column. The id set is stored and counted; up
-    to ``broadcast_limit`` ids (default ``REPEATED_IDS_BROADCAST_LIMIT``) it
-    is broadcast and picks out their rows where they are read, so only those
-    rows are later shuffled whole. With more repeated ids every row is kept:
-    the whole-row grouping then shuffles all rows by a hash of every column,
-    which spreads even an order id holding a large share of the rows, where
-    a join on order id would put all of them in one task.
+    Finding the ids shuffles one column. The id set is stored, so the planner
+    broadcasts it by its measured size or joins by shuffle, where it can split
+    an order id that holds a large share of the rows. Only the rows that come
+    through are compared whole.
     """
     ids = (orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") >= 2).select(F.col("order_id").alias("_rid")))
     ids = stored_table(ids, "repeated_order_ids")
-    limit = REPEATED_IDS_BROADCAST_LIMIT if broadcast_limit is None else broadcast_limit
-    if ids.count() > limit:
-        return orders
-    return orders.join(F.broadcast(ids), orders["order_id"].eqNullSafe(ids["_rid"]), "left_semi")
+    return orders.join(ids, orders["order_id"].eqNullSafe(ids["_rid"]), "left_semi")
 
 
 def order_quality_report(orders: DataFrame) -> DataFrame:
@@ -106,9 +96,11 @@ def duplicate_orders(orders: DataFrame) -> DataFrame:
 
 
 def outlier_coverage(orders: DataFrame, outliers: DataFrame) -> DataFrame:
-    """Per order day: deliveries without, with repeated, or only with off-day distance checks."""
-    pairs = orders.select("created_date", F.explode("deliveries.id").alias("delivery_id")) \
-        .where(F.col("delivery_id").isNotNull()).distinct()
+    """Per order day: deliveries without, with repeated, or only with off-day distance checks.
+
+    A day whose orders have no deliveries has a row of zeros.
+    """
+    pairs = orders.select("created_date", F.explode_outer("deliveries.id").alias("delivery_id")).distinct()
     per_id = outliers.groupBy(F.col("delivery_id").alias("_oid")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.collect_set("created_date").alias("_days"),
@@ -119,8 +111,8 @@ def outlier_coverage(orders: DataFrame, outliers: DataFrame) -> DataFrame:
     has = F.col("_n").isNotNull()
     on_day = F.coalesce(F.array_contains("_days", F.col("created_date")), F.lit(False))
     return j.groupBy("created_date").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_if(~has).alias("missing"),
+        F.count("delivery_id").alias("deliveries"),
+        F.count_if(~has & F.col("delivery_id").isNotNull()).alias("missing"),
         F.count_if(F.coalesce(F.col("_n") >= 2, F.lit(False))).alias("repeated"),
         F.count_if(has & ~on_day).alias("off_day_only"),
         F.count_if(F.coalesce(F.array_contains("_null_days", F.col("created_date")), F.lit(False))).alias("flag_null"),

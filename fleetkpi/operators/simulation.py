@@ -73,7 +73,7 @@ def experiment_tags(experiments: DataFrame, min_year: Optional[int] = None) -> D
 def threshold_label(name: Column | str, prefix: str = THRESHOLD_PREFIX, token: str = THRESHOLD_TOKEN,
                     default: str = THRESHOLD_DEFAULT) -> Column:
     """Slice label: first ``token`` match inside what ``prefix`` captures, else ``default``."""
-    captured = regexp_first(name, prefix)
+    captured = regexp_first(name, prefix, group=1)
     return F.coalesce(regexp_first(captured, token), F.lit(default))
 
 

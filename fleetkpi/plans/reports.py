@@ -148,7 +148,7 @@ def clean_distance_kpis(t: Tables, scope: Scope = ALL) -> DataFrame:
 def pickup_punctuality(t: Tables, scope: Scope = ALL) -> DataFrame:
     """Pickup against the schedule: the dashboard's early-pickup figure and true lateness in minutes."""
     o = scope.apply(t.fleet_orders)
-    latest = F.array_max(F.transform("deliveries", lambda d: d["rider_picked_up_at"]))
+    latest = F.array_max("deliveries.rider_picked_up_at")
     offset = F.unix_micros(F.col("original_scheduled_pickup_at")) - F.unix_micros(latest)
     rows = o.select(*KEYS, offset.alias("_offset"))
     v = minutes_plus_seconds(F.col("_offset"))
@@ -213,13 +213,12 @@ def delivery_kpis_windowed_day(t: Tables, scope: Scope = ALL) -> DataFrame:
     """
     comp = prod.delivery_components(t.fleet_orders, scope, unit="minutes")
     comp = comp.where((F.col("completed_rows") > 0) & (F.col("late_rows") > 0) & (F.col("stacked_rows") > 0))
-    late_s = prod.delivery_lateness(t.fleet_orders, scope.without_window()).select(*KEYS, F.col("avg_del_late").alias("_late_s"))
     hours = prod.working_hours(t.working_minutes, scope.without_window())
     dist = prod.pickup_distance(t.fleet_orders, t.delivery_outliers, scope)
-    joined = comp.join(late_s, list(KEYS)).join(hours, list(KEYS)).join(dist, list(KEYS))
+    joined = comp.join(hours, list(KEYS)).join(dist, list(KEYS))
     return joined.select(
         *KEYS, "deliveries", "avg_delivery_time", "avg_bag_time", "avg_pickup_waiting_s", "avg_time_to_pickup",
-        F.col("_late_s").alias("avg_del_late"), "stacked_deliveries_count", "working_hours",
+        "avg_del_late", "stacked_deliveries_count", "working_hours",
         "avg_pickup_distance_mtrs")
 
 
@@ -267,11 +266,6 @@ PROD_VS_SIM_COLUMNS = (
 )
 
 
-# Most simulated fleet-days written into the scan filters as literals; with
-# more, production rows are cut by a semi-join against a stored key table.
-SIMULATED_DAYS_INLINE_LIMIT = 10_000
-
-
 def simulated_days_only(t: Tables, sims: DataFrame, fleet_col: str = "_sfleet", day_col: str = "_sim_day",
                         outliers: bool = False) -> Tables:
     """The tables with production rows cut to the fleet-days that some simulation covers.
@@ -279,45 +273,23 @@ def simulated_days_only(t: Tables, sims: DataFrame, fleet_col: str = "_sfleet",
     Every production measure beside the simulator is keyed by fleet and day
     and joined to the simulations on that key, so other fleet-days can be
     dropped before the unnest and the aggregation without changing a result.
-    Up to ``SIMULATED_DAYS_INLINE_LIMIT`` keys become literal filters: the
-    days and fleets reach the Parquet scans (pruning date partitions) and the
-    exact pairs are checked per row. With more keys, the key table is stored
-    so the planner broadcasts it into a semi-join by its measured size, or
-    shuffles it with the rows beyond the threshold. With ``outliers`` the
+    The list of days, which the calendar bounds, prunes date partitions; the
+    exact pairs come from a semi-join with a stored key table, whose measured
+    size tells the planner whether to broadcast it. With ``outliers`` the
     distance checks, which are matched on the order's own day, are cut to the
     simulated days as well.
     """
     keys = (sims.select(F.col(fleet_col).alias("fleet_id"), F.col(day_col).alias("created_date"))
             .where(F.col("fleet_id").isNotNull() & F.col("created_date").isNotNull()).distinct())
-    # One row past the limit is enough to know the literal form does not
-    # apply; the semi-join below then covers every key.
-    probe = keys.limit(SIMULATED_DAYS_INLINE_LIMIT + 1).collect()
-    if len(probe) <= SIMULATED_DAYS_INLINE_LIMIT:
-        pairs = sorted((r["fleet_id"], r["created_date"]) for r in probe)
-        days = sorted({d for _, d in pairs})
-        fleets = sorted({f for f, _ in pairs})
-        pair_values = [F.struct(F.lit(f).alias("fleet_id"), F.lit(d).alias("created_date")) for f, d in pairs]
-
-        def keep(df: DataFrame) -> DataFrame:
-            if not pairs:
-                return df.where(F.lit(False))
-            return df.where(F.col("created_date").isin(days) & F.col("fleet_id").isin(fleets)
-                            & F.struct("fleet_id", "created_date").isin(pair_values))
-
-        bundle = replace(t, fleet_orders=keep(t.fleet_orders), working_minutes=keep(t.working_minutes))
-        if outliers:
-            bundle = replace(bundle, delivery_outliers=t.delivery_outliers.where(F.col("created_date").isin(days)))
-        return bundle
-
     stored = stored_table(keys, "simulated_days")
+    on_days = F.col("created_date").isin(win.collect_days(stored, "created_date"))
 
-    def semi(df: DataFrame) -> DataFrame:
-        return df.join(stored, list(KEYS), "left_semi")
+    def keep(df: DataFrame) -> DataFrame:
+        return df.where(on_days).join(stored, list(KEYS), "left_semi")
 
-    bundle = replace(t, fleet_orders=semi(t.fleet_orders), working_minutes=semi(t.working_minutes))
+    bundle = replace(t, fleet_orders=keep(t.fleet_orders), working_minutes=keep(t.working_minutes))
     if outliers:
-        days_table = stored.select("created_date").distinct()
-        bundle = replace(bundle, delivery_outliers=t.delivery_outliers.join(days_table, "created_date", "left_semi"))
+        bundle = replace(bundle, delivery_outliers=t.delivery_outliers.where(on_days))
     return bundle
 
 
@@ -477,31 +449,41 @@ PARTIAL_COLUMNS = (
 )
 
 
-def _slice_rows(t: Tables, sim_date, order_days: Scope, name_like, fleets, prefix, token,
-                full_span: bool, per_run: bool) -> tuple[DataFrame, list]:
-    """Order and working rows labelled with every window containing them, stacked for one aggregate.
-
-    Also returns the days read, which bound every ``created_date`` of the rows.
-    """
+def _slice_windows(t: Tables, sim_date, order_days: Scope, name_like, prefix, token, full_span: bool = False,
+                   per_run: bool = False) -> tuple[DataFrame, list]:
+    """Hours of every labelled window, and the days to read for them."""
     windows = win.materialised_run_windows(t, sim_date, order_days)
     labelled = win.experiment_windows(t, sim_date, order_days, name_like, prefix, token, windows=windows)
     if per_run:
         labelled = labelled.distinct()
+    spans = windows
     if full_span:
         spans = windows.select(F.explode(F.sequence(F.col("ord_date"), utc_date("end_ts"))).alias("ord_date"))
-        days = win.collect_days(spans)
-    else:
-        days = win.collect_days(windows)
-    day_scope = Scope(fleets=fleets)
-    orders = day_scope.apply(t.fleet_orders, ts_col=None).where(F.col("created_date").isin(days))
-    rows = prod.order_rows(orders, t.delivery_outliers, ALL, same_day=False)
-    work = day_scope.apply(t.working_minutes, ts_col=None).where(F.col("created_date").isin(days))
-    work = work.select("fleet_id", "created_date", "created_at", (F.col("working_time") / F.lit(60)).alias("working_hrs"))
     cols = ("experiment_id", "threshold", "simulation_run_id", "fleet_id", "start_ts", "end_ts")
-    hours = win.window_hours(labelled, cols)
-    o = win.in_window_hours(rows, hours).withColumn("_is_order", F.lit(1))
-    w = win.in_window_hours(work, hours)
-    return o.unionByName(w, allowMissingColumns=True), days
+    return win.window_hours(labelled, cols), win.collect_days(spans)
+
+
+def _slice_inputs(t: Tables, hours: DataFrame, days: list, fleets) -> tuple[DataFrame, DataFrame]:
+    """Orders created inside some window, and working rows paired with their windows."""
+    on_days = F.col("created_date").isin(days)
+    orders = Scope(fleets=fleets).apply(t.fleet_orders, ts_col=None).where(on_days)
+    work = Scope(fleets=fleets).apply(t.working_minutes, ts_col=None).where(on_days)
+    work = work.select("fleet_id", "created_date", "created_at", (F.col("working_time") / F.lit(60)).alias("working_hrs"))
+    return win.in_window_hours(orders, hours, how="left_semi"), win.in_window_hours(work, hours)
+
+
+def _slice_rows(t: Tables, sim_date, order_days: Scope, name_like, fleets, prefix, token,
+                full_span: bool, per_run: bool) -> tuple[DataFrame, list]:
+    """Order and working rows labelled with every window containing them, stacked for one aggregate.
+
+    Distance checks are attached only to orders inside some window. Also
+    returns the days read, which bound every ``created_date`` of the rows.
+    """
+    hours, days = _slice_windows(t, sim_date, order_days, name_like, prefix, token, full_span, per_run)
+    orders, work = _slice_inputs(t, hours, days, fleets)
+    rows = prod.order_rows(orders, t.delivery_outliers, ALL, same_day=False)
+    paired = win.in_window_hours(rows, hours).withColumn("_is_order", F.lit(1))
+    return paired.unionByName(work, allowMissingColumns=True), days
 
 
 def _partial_measures() -> list[Column]:
@@ -545,12 +527,63 @@ def _partial_run_kpis_and_days(t: Tables, sim_date, order_days: Scope, name_like
 def approx_window_orders(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scope = ALL,
                          name_like: Optional[str] = sim.DEFAULT_NAME_LIKE, fleets: Optional[Sequence[str]] = None,
                          prefix: str = sim.THRESHOLD_PREFIX, token: str = sim.THRESHOLD_TOKEN,
-                         rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct orders per partial-run key, with fixed memory per group."""
-    rows, _ = _slice_rows(t, sim_date, order_days, name_like, fleets, prefix, token, False, False)
-    rows = rows.where(F.col("_is_order").isNotNull())
+                         log_size: int = 14) -> DataFrame:
+    """Estimate of distinct orders per partial-run key from a sketch of at most ``2 ** log_size`` buckets.
+
+    Groups of up to about a thousand orders are exact or off by one or two;
+    larger ones are within a few percent.
+    """
+    rows = win.orders_in_windows(t, sim_date, order_days, name_like, fleets, prefix, token)
     return rows.groupBy("experiment_id", "fleet_id", "created_date", "threshold").agg(
-        F.approx_count_distinct("order_id", rsd).alias("orders_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", log_size)).alias("orders_approx"))
+
+
+def slice_lateness(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scope = ALL,
+                   name_like: Optional[str] = sim.DEFAULT_NAME_LIKE, fleets: Optional[Sequence[str]] = None,
+                   prefix: str = sim.THRESHOLD_PREFIX, token: str = sim.THRESHOLD_TOKEN) -> DataFrame:
+    """Pickup lateness and the share of late customers in each replayed slice, beside the simulator's values.
+
+    An order row counts once for each labelled window that contains it. The
+    simulator's values are means over all statistics rows of the experiment.
+    """
+    hours, days = _slice_windows(t, sim_date, order_days, name_like, prefix, token)
+    orders, work = _slice_inputs(t, hours, days, fleets)
+    offset = F.unix_micros("original_scheduled_pickup_at") - F.unix_micros(F.array_max("deliveries.rider_picked_up_at"))
+    facts = orders.select("fleet_id", "created_date", "created_at", F.col("timings.order_delay").alias("_delay"),
+                          offset.alias("_offset"), F.lit(1).alias("_is_order"))
+    rows = win.in_window_hours(facts, hours).unionByName(work, allowMissingColumns=True)
+    early = minutes_plus_seconds(F.col("_offset"))
+    out = rows.groupBy("experiment_id", "fleet_id", "created_date", "threshold").agg(
+        F.count("_is_order").alias("order_rows"),
+        safe_div(F.count_if(F.coalesce(F.col("_delay") >= 0, F.lit(False))), F.count("_is_order")).alias("customer_late"),
+        F.avg(F.when(early > 0, early)).alias("pickup_late_as_source"),
+        F.avg(F.when(F.col("_offset") < 0, -F.col("_offset") / F.lit(60e6))).alias("pickup_late_minutes"))
+    runs = t.sim_runs.select(F.col("id").alias("_rid"), F.col("experiment_id").alias("_sexp"))
+    stats = win.sim_day_filter(t.sim_statistics, sim_date)
+    means = stats.join(runs, stats["simulation_run_id"] == runs["_rid"]).groupBy("_sexp").agg(
+        F.avg("avg_pickup_late").alias("sim_avg_pickup_late"), F.avg("pct_customer_late").alias("sim_pct_customer_late"))
+    return out.join(means, out["experiment_id"] == means["_sexp"], "left").drop("_sexp")
+
+
+def replay_time_errors(t: Tables, completions: DataFrame) -> DataFrame:
+    """Simulated minus real delivery time per run and fleet: bias, typical error and correlation.
+
+    Pairs each completed delivery of an order that is not a pre-order with the
+    simulator's completions of it; exact copies of completions count once.
+    """
+    d = t.fleet_orders.where(F.col("is_preorder").eqNullSafe(F.lit(False))).select(
+        "fleet_id", "created_at", F.col("timings.actual_delivery_time").alias("real"),
+        explode_fields("deliveries", {"id": "id", "status": "delivery_status"}).alias("d"))
+    d = d.where((F.col("d.status") == "completed") & F.col("real").isNotNull())
+    done = completions.where(F.col("completed_at").isNotNull()).distinct()
+    simulated = (F.unix_micros("completed_at") - F.unix_micros("created_at")) / F.lit(1e6)
+    pairs = d.join(done.select("simulation_run_id", "delivery_id", "completed_at"), F.col("d.id") == F.col("delivery_id")) \
+        .select("simulation_run_id", "fleet_id", F.col("real").cast("double").alias("real"), simulated.alias("simulated"))
+    error = F.col("simulated") - F.col("real")
+    varies = (F.min("real") < F.max("real")) & (F.min("simulated") < F.max("simulated"))
+    return pairs.groupBy("simulation_run_id", "fleet_id").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.avg(error).alias("mean_error_s"),
+        F.avg(F.abs(error)).alias("mean_abs_error_s"), F.when(varies, F.corr("simulated", "real")).alias("correlation"))
 
 
 def partial_prod_vs_sim(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scope = ALL,

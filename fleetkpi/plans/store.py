@@ -59,3 +59,22 @@ def day_batches(days: Sequence[dt.date], size: int = 7) -> list[tuple[dt.date, d
     """Consecutive runs of at most ``size`` days covering ``days`` (sorted)."""
     days = sorted(days)
     return [(days[i], days[min(i + size, len(days)) - 1]) for i in range(0, len(days), size)]
+
+
+def write_current_orders(orders: DataFrame, path: str) -> DataFrame:
+    """Store each order once, in its current version, partitioned by day, and return its key figures.
+
+    An order's current row has the latest stored day, then the latest creation
+    time, then the longest delivery time; a hash of the row decides between
+    rows that still tie, so the order of storage doesn't matter. A repeated run
+    replaces the table.
+    """
+    newest = F.struct("created_date", "created_at", F.coalesce("timings.actual_delivery_time", F.lit(-2 ** 63)).alias("time"),
+                      F.xxhash64(*orders.columns).alias("tie"))
+    current = (orders.groupBy("order_id").agg(F.max_by(F.struct(*orders.columns), newest).alias("row"),
+                                              F.count(F.lit(1)).alias("stored_rows")))
+    (current.select("row.*", "stored_rows").repartition("created_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("created_date").parquet(path))
+    return orders.sparkSession.read.parquet(path).select(
+        "order_id", "fleet_id", "created_date", "created_at",
+        F.col("timings.actual_delivery_time").alias("actual_delivery_time"), "stored_rows")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
@@ -80,15 +81,23 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``stored_table`` made, if the session still runs."""
+    if spark.sparkContext._jsc is not None:
+        at = spark._jvm.org.apache.hadoop.fs.Path(path)
+        at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(at, True)
+
+
 def stored_table(df, label: str):
     """Write ``df`` as Parquet to a fresh folder under the shared folder and read it back.
 
     Unlike a checkpoint, the stored files carry their size, so the planner can
     decide from measured bytes whether the table is small enough to broadcast
     into the joins that use it; the lineage is cut either way, and the files
-    outlive lost executors.
+    outlive lost executors. They are removed when the program ends.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/{label}/{uuid.uuid4().hex}"
+    atexit.register(_remove, spark, path)
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -1,12 +1,11 @@
 """Incremental monitors with Structured Streaming.
 
-Both monitors keep running aggregates in Spark's state store and write each
-micro-batch's changed keys to an upsert log: one folder per batch id, which
-a replayed batch overwrites with identical content. The current table is the
-latest row of every key. With the checkpoint folder kept, a restarted query
-resumes after the last committed batch, so no input row is lost or counted
-twice. No watermark is set: late rows still update their fleet-day, however
-late they arrive.
+Both monitors keep running aggregates in Spark's state store and write the
+whole result of every micro-batch to an output table with one row per key,
+which a replayed batch replaces with identical content. With the checkpoint
+folder kept, a restarted query resumes after the last committed batch, so no
+input row is lost or counted twice. No watermark is set: late rows still
+update their fleet-day, however late they arrive.
 """
 
 from __future__ import annotations
@@ -23,36 +22,37 @@ from fleetkpi.operators.windows import sim_day_filter
 from fleetkpi.sources.tables import SCHEMAS, DateLike, Scope
 
 
-def _upsert_log_writer(out_path: str):
+def _table_writer(out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}"))
+        batch.write.mode("overwrite").parquet(out_path)
     return write
 
 
-def read_upsert_log(spark: SparkSession, out_path: str, keys: list[str], schema: str) -> DataFrame:
-    """Current table of an upsert log: for every key, its row from the latest batch."""
-    full_schema = f"{schema}, _batch BIGINT"
+def read_table(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
+    """The output table; empty while no batch has produced output."""
     try:
-        log = spark.read.schema(full_schema).parquet(f"{out_path}/batch=*")
-    except AnalysisException:
-        # No batch has produced output yet.
-        log = spark.createDataFrame([], full_schema)
-    values = [c for c in log.columns if c not in keys and c != "_batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        return spark.read.schema(schema).parquet(out_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(at).isFile()
 
 
 def _stream_reader(spark: SparkSession, table: str, path: str, max_files_per_trigger: Optional[int]):
-    """A file-stream reader for a table stored as a folder of files or as a single file."""
+    """A file-stream reader for a table stored as one file or as a folder, partitioned or not."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = path.rstrip("/")
-    if not any(ch in path for ch in "*?[{"):
-        # The file source treats a plain path as the partition base folder,
-        # which fails for a table stored as one file. A one-character class
-        # turns the path into a glob matching exactly the same name.
+    if not any(ch in path for ch in "*?[{") and _is_file(spark, path):
+        # The file source treats a plain path as a folder, which fails for a
+        # table stored as one file. A one-character class turns the path into
+        # a glob matching exactly the same name.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
@@ -75,7 +75,7 @@ def fleet_day_volume_stream(orders_stream: DataFrame) -> DataFrame:
     return orders_stream.groupBy(*VOLUME_KEYS).agg(
         F.count(F.lit(1)).alias("order_rows"),
         F.count_if(F.coalesce(F.col("is_preorder"), F.lit(False))).alias("preorders"),
-        F.sum(F.size(F.filter("deliveries", lambda d: d["delivery_status"] == F.lit("completed")))
+        F.sum(F.size(F.filter("deliveries.delivery_status", lambda status: status == F.lit("completed")))
               .cast("bigint")).alias("_done_any"),
         F.avg(F.col("timings.actual_delivery_time") / F.lit(60)).alias("avg_delivery_time"),
     )
@@ -88,13 +88,13 @@ def run_fleet_day_volume(spark: SparkSession, source_path: str, out_path: str, c
     agg = agg.select(*VOLUME_KEYS, "order_rows", "preorders",
                      F.coalesce(F.col("_done_any"), F.lit(0)).cast("bigint").alias("completed_deliveries"),
                      "avg_delivery_time")
-    query = (agg.writeStream.outputMode("update")
+    query = (agg.writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(_upsert_log_writer(out_path))
+             .foreachBatch(_table_writer(out_path))
              .trigger(availableNow=True)
              .start())
     _run(query)
-    return read_upsert_log(spark, out_path, VOLUME_KEYS, VOLUME_SCHEMA)
+    return read_table(spark, out_path, VOLUME_SCHEMA)
 
 
 # ---------------------------------------------------------------- replay windows
@@ -120,11 +120,11 @@ def run_live_windows(spark: SparkSession, sim_source_path: str, orders: DataFram
     """Process every simulator file that has arrived and return the current windows."""
     sims = _stream_reader(spark, "sim_deliveries", sim_source_path, max_files_per_trigger)
     agg = run_windows_stream(sims, orders, sim_date, order_days)
-    query = (agg.writeStream.outputMode("update")
+    query = (agg.writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(_upsert_log_writer(out_path))
+             .foreachBatch(_table_writer(out_path))
              .trigger(availableNow=True)
              .start())
     _run(query)
-    current = read_upsert_log(spark, out_path, WINDOW_KEYS, WINDOW_SCHEMA)
+    current = read_table(spark, out_path, WINDOW_SCHEMA)
     return current.select(*WINDOW_KEYS, "start_ts", "end_ts", utc_date("start_ts").alias("ord_date"))

@@ -70,9 +70,9 @@ def test_threshold_label(spark, name, label):
 
 def test_source_character_class_pattern(spark):
     # The original suffix pattern is a character class, not a suffix: '-' survives because 'o-o' is a range.
-    df = spark.createDataFrame([(1, "time_80%_no-oslo", "completed", None), (2, "time_no-oslo_80%", "completed", None)],
+    df = spark.createDataFrame([(1, "time_80%_xo-omni", "completed", None), (2, "time_xo-omni_80%", "completed", None)],
                                SCHEMAS["sim_experiments"])
-    out = {r["id"]: r["threshold"] for r in sim.experiment_threshold(df, prefix="time_(.*)", token="[^_no-oslo]+")
+    out = {r["id"]: r["threshold"] for r in sim.experiment_threshold(df, prefix="time_(.*)", token="[^_xo-omni]+")
            .collect()}
     assert out == {1: "80%", 2: "-"}
 
@@ -145,13 +145,10 @@ def test_calibration_has_a_row_per_kpi_even_without_pairs(spark):
     assert all(r["slope"] is None and r["n"] <= 1 for r in rows.values())
 
 
-@pytest.mark.parametrize("limit", [0, 10**9])
-def test_copies_found_with_shuffled_or_broadcast_ids(spark, limit, monkeypatch):
+def test_copies_of_orders(spark):
     # Besides the four base orders, order 101 is stored three times (two exact
-    # copies and one later version) and order 102 once. The same answer must come whether the repeated ids are
-    # broadcast or shuffled.
+    # copies and one later version) and order 102 once.
     from fleetkpi.operators import quality
-    monkeypatch.setattr(quality, "REPEATED_IDS_BROADCAST_LIMIT", limit)
     copy = (101, FLEET, DAY, at(10), False, None, (60, 0, 60), [])
     later = (101, FLEET, DAY, at(10, 5), False, None, (60, 0, 60), [])
     single = (102, FLEET, DAY, at(12), False, None, (60, 0, 60), [])

@@ -78,11 +78,29 @@ def test_production_is_cut_to_simulated_fleet_days_at_the_scans(spark, data_dir,
 
 
 @pytest.mark.parametrize("name", ["error_dashboard", "prod_vs_sim"])
-def test_many_simulated_fleet_days_use_a_broadcast_semi_join(spark, data_dir, name, monkeypatch):
-    monkeypatch.setattr(reports, "SIMULATED_DAYS_INLINE_LIMIT", 0)
-    df = getattr(jobs, name)(spark, str(data_dir / "sf0.01"))
-    semi = [line for line in plan_text(df, "simple").splitlines() if "LeftSemi" in line]
+def test_simulated_fleet_days_are_cut_by_a_semi_join(spark, data_dir, name):
+    text = plan_text(getattr(jobs, name)(spark, str(data_dir / "sf0.01")), "simple")
+    semi = [line for line in text.splitlines() if "LeftSemi" in line]
     assert len(semi) >= 2 and all("BroadcastHashJoin" in line for line in semi)
-    rows = sorted(map(tuple, df.collect()), key=repr)
-    monkeypatch.setattr(reports, "SIMULATED_DAYS_INLINE_LIMIT", 10_000)
-    assert rows == sorted(map(tuple, getattr(jobs, name)(spark, str(data_dir / "sf0.01")).collect()), key=repr)
+
+
+def order_schema(spark, job, root: str) -> str:
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    lines = plan_text(job(spark, root), "simple").splitlines()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    return next(line for line in lines if "FileScan" in line and "fleet_orders" in line).split("ReadSchema")[1]
+
+
+def test_order_reports_read_only_the_delivery_fields_they_use(spark, data_dir):
+    root = str(data_dir / "sf0.01")
+    assert "deliveries:array<struct<rider_picked_up_at:timestamp>>" in order_schema(spark, jobs.pickup_punctuality, root)
+    facts = order_schema(spark, jobs.order_facts, root)
+    assert "bag_time" in facts and not any(field in facts for field in ("city_id", "delivery_delay"))
+
+
+def test_distance_checks_join_only_orders_inside_windows(spark, data_dir):
+    lines = plan_text(jobs.partial_run_kpis(spark, str(data_dir / "sf0.01")), "simple").splitlines()
+    checks = next(i for i, line in enumerate(lines) if "LeftOuter" in line)
+    assert any("LeftSemi" in line and "_wfleet" in line for line in lines[checks:])
+    text = plan_text(jobs.approx_window_orders(spark, str(data_dir / "sf0.01")), "simple")
+    assert "delivery_outliers" not in text and "working_minutes" not in text
