@@ -20,7 +20,7 @@ from fleetkpi.session import stored_table
 
 # Cuts a text where a byte-level tokenizer always does: before a word with its leading space, and in runs of
 # white space before the last character. White space is that of Unicode.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Chunks whose ids a worker remembers before it starts anew.
 REMEMBERED = 150_000
