@@ -7,7 +7,7 @@ from typing import Optional
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetkpi.functions.expressions import json_kind, json_scalar, leading_year, parse_day, regexp_first
+from fleetkpi.functions.expressions import json_kind, json_scalar, leading_year, parse_day, regexp_first, valid_json
 from fleetkpi.sources.tables import SIM_KPI_COLUMNS, Tables
 
 COMPLETED = "completed"
@@ -126,7 +126,7 @@ TAG_FAILURE_REASONS = (
 
 def tag_parse_failures(experiments: DataFrame) -> DataFrame:
     """Experiments whose tags give no simulated fleet or date, with the first reason that applies."""
-    parsed = F.try_parse_json(F.col("tags"))
+    parsed = valid_json("tags")
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     fleet_kind = json_kind("tags", "$.fleet_id")
     date_kind = json_kind("tags", "$.date")

@@ -67,11 +67,12 @@ def write_current_orders(orders: DataFrame, path: str) -> DataFrame:
     An order's current row has the latest stored day, then the latest creation
     time, then the longest delivery time; a hash of the row decides between
     rows that still tie, so the order of storage doesn't matter. A repeated run
-    replaces the table.
+    replaces the table. The stored table may itself serve as ``orders``.
     """
+    columns = [c for c in orders.columns if c != "stored_rows"]
     newest = F.struct("created_date", "created_at", F.coalesce("timings.actual_delivery_time", F.lit(-2 ** 63)).alias("time"),
-                      F.xxhash64(*orders.columns).alias("tie"))
-    current = (orders.groupBy("order_id").agg(F.max_by(F.struct(*orders.columns), newest).alias("row"),
+                      F.xxhash64(*columns).alias("tie"))
+    current = (orders.groupBy("order_id").agg(F.max_by(F.struct(*columns), newest).alias("row"),
                                               F.count(F.lit(1)).alias("stored_rows")))
     (current.select("row.*", "stored_rows").repartition("created_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("created_date").parquet(path))

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetkpi.functions.expressions import explode_fields, utc_date
 from fleetkpi.operators.windows import sim_day_filter
+from fleetkpi.session import stored_table
 from fleetkpi.sources.tables import SCHEMAS, DateLike, Scope
 
 
@@ -105,11 +106,16 @@ WINDOW_SCHEMA = "simulation_run_id BIGINT, fleet_id STRING, start_ts TIMESTAMP,
 
 def run_windows_stream(sim_stream: DataFrame, orders: DataFrame, sim_date: Optional[DateLike] = None,
                        order_days: Scope = Scope()) -> DataFrame:
-    """Running first and last replayed delivery time per run and fleet, from a stream of simulator rows."""
+    """Running first and last replayed delivery time per run and fleet, from a stream of simulator rows.
+
+    Every micro-batch reads the deliveries again, so they are stored once as a
+    flat table of id, fleet and creation time.
+    """
     sims = sim_day_filter(sim_stream, sim_date).select("simulation_run_id", "delivery_id")
     deliveries = order_days.days(orders).select(
         "fleet_id", explode_fields("deliveries", {"id": "id", "created_at": "created_at"}).alias("d")
     ).select("fleet_id", F.col("d.id").alias("_did"), F.col("d.created_at").alias("_dts"))
+    deliveries = stored_table(deliveries.where(F.col("_did").isNotNull()), "delivery_times")
     matched = sims.join(deliveries, sims["delivery_id"] == deliveries["_did"])
     return matched.groupBy(*WINDOW_KEYS).agg(F.min("_dts").alias("start_ts"), F.max("_dts").alias("end_ts"))
 
