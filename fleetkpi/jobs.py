@@ -17,7 +17,7 @@ from fleetkpi.operators import production as prod
 from fleetkpi.operators import quality
 from fleetkpi.operators import simulation as sim
 from fleetkpi.operators import windows as win
-from fleetkpi.plans import reports, store
+from fleetkpi.plans import peak_load, reports, store
 from fleetkpi.session import shared_dir
 from fleetkpi.sources.tables import ALL, Tables
 from fleetkpi.streaming import live
@@ -120,6 +120,11 @@ def delivery_kpis_windowed(spark: SparkSession, root: str) -> DataFrame:
     return reports.delivery_kpis_windowed(_tables(spark, root))
 
 
+def hourly_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return peak_load.hourly_peak_load(t.fleet_orders, t.working_minutes)
+
+
 def delivery_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.delivery_time_percentiles(_tables(spark, root))
 
@@ -246,7 +251,11 @@ def slice_lateness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_time_errors(spark: SparkSession, root: str) -> DataFrame:
-    return reports.replay_time_errors(_tables(spark, root), spark.read.parquet(f"{root.rstrip('/')}/sim_completions.parquet"))
+    return reports.replay_time_errors(_tables(spark, root))
+
+
+def slice_threshold_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return reports.slice_threshold_accuracy(_tables(spark, root))
 
 
 def partial_prod_vs_sim(spark: SparkSession, root: str) -> DataFrame:

@@ -34,22 +34,26 @@ def sim_day_filter(df: DataFrame, sim_date: Optional[DateLike], col: str = "crea
     return df.where(F.col(col) == F.lit(as_date(sim_date)))
 
 
-def run_windows(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scope = Scope()) -> DataFrame:
+def run_windows(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scope = Scope(),
+                by_sim_day: bool = False) -> DataFrame:
     """First and last creation time of the production deliveries each run replayed, per fleet.
 
+    With ``by_sim_day`` every simulation day of a run has its own window and
+    the result starts with that day, ``sim_date``.
+
     Duplicated simulator rows and copied orders repeat pairs but cannot move
     a minimum or maximum, so no de-duplication shuffle is needed; partial
     aggregation absorbs the repeats before the shuffle.
     """
-    sims = sim_day_filter(t.sim_deliveries, sim_date).select("simulation_run_id", "delivery_id")
+    keys = ["sim_date"] * by_sim_day + ["simulation_run_id", "fleet_id"]
+    sims = sim_day_filter(t.sim_deliveries, sim_date).select(
+        F.col("created_date").alias("sim_date"), "simulation_run_id", "delivery_id")
     deliveries = order_days.days(t.fleet_orders).select(
         "fleet_id", explode_fields("deliveries", {"id": "id", "created_at": "created_at"}).alias("d")
     ).select("fleet_id", F.col("d.id").alias("_did"), F.col("d.created_at").alias("_dts"))
     matched = sims.join(deliveries, sims["delivery_id"] == deliveries["_did"])
-    windows = matched.groupBy("simulation_run_id", "fleet_id").agg(
-        F.min("_dts").alias("start_ts"), F.max("_dts").alias("end_ts"))
-    return windows.select("simulation_run_id", "fleet_id", "start_ts", "end_ts",
-                          utc_date("start_ts").alias("ord_date"))
+    windows = matched.groupBy(*keys).agg(F.min("_dts").alias("start_ts"), F.max("_dts").alias("end_ts"))
+    return windows.select(*keys, "start_ts", "end_ts", utc_date("start_ts").alias("ord_date"))
 
 
 def materialised_run_windows(t: Tables, sim_date: Optional[DateLike] = None,

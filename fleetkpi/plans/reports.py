@@ -234,12 +234,18 @@ def delivery_kpis_windowed(t: Tables, scope: Scope = ALL) -> DataFrame:
     day = delivery_kpis_windowed_day(t, scope).drop("avg_del_late", "stacked_deliveries_count")
     d = prod.delivery_rows(t.fleet_orders, scope.without_window(),
                            ("delivery_id", "delivery_created_at", "delivery_delay", "stacked_deliveries"))
-    late = (d.where(F.col("delivery_delay") >= 0)
-            .groupBy(*KEYS, "delivery_created_at").agg(F.avg("delivery_delay").alias("avg_del_late"))
-            .groupBy(*KEYS, "avg_del_late").agg(F.count(F.lit(1)).alias("_late_n")))
-    stacked = (d.where(F.col("stacked_deliveries") >= 1)
-               .groupBy(*KEYS, "delivery_created_at").agg(F.count("delivery_id").alias("stacked_deliveries_count"))
-               .groupBy(*KEYS, "stacked_deliveries_count").agg(F.count(F.lit(1)).alias("_stack_n")))
+    late, stacked = F.col("delivery_delay") >= 0, F.col("stacked_deliveries") >= 1
+    moments = d.where(late | stacked).groupBy(*KEYS, "delivery_created_at").agg(
+        F.avg(F.when(late, F.col("delivery_delay"))).alias("avg_del_late"),
+        F.count(F.when(stacked, F.col("delivery_id"))).alias("stacked_deliveries_count"),
+        F.max(F.coalesce(stacked, F.lit(False))).alias("_stacks"))
+    # Both row sets come from one scan; only their distinct values are stored and joined.
+    values = stored_table(moments.groupBy(*KEYS, "avg_del_late", "stacked_deliveries_count", "_stacks").agg(
+        F.count(F.lit(1)).alias("_n")), "delivery_moments")
+    late = (values.where(F.col("avg_del_late").isNotNull())
+            .groupBy(*KEYS, "avg_del_late").agg(F.sum("_n").alias("_late_n")))
+    stacked = (values.where("_stacks")
+               .groupBy(*KEYS, "stacked_deliveries_count").agg(F.sum("_n").alias("_stack_n")))
     out = day.join(late, list(KEYS)).join(stacked, list(KEYS))
     return out.select(
         *KEYS, "deliveries", "avg_bag_time", "avg_delivery_time", "avg_pickup_waiting_s", "avg_time_to_pickup",
@@ -448,6 +454,12 @@ PARTIAL_COLUMNS = (
     "avg_time_to_pickup", "pickup_distance_manhattan_mtrs", "working_hours",
 )
 
+# (production measure, simulator column) pairs by which slice thresholds are judged.
+SLICE_ACCURACY_PAIRS = (
+    ("orders", "orders_delivered"), ("avg_delivery_time", "avg_delivery_time"),
+    ("avg_time_to_pickup", "avg_time_to_pickup"), ("working_hours", "rider_hours"),
+)
+
 
 def _slice_windows(t: Tables, sim_date, order_days: Scope, name_like, prefix, token, full_span: bool = False,
                    per_run: bool = False) -> tuple[DataFrame, list]:
@@ -565,7 +577,7 @@ def slice_lateness(t: Tables, sim_date: Optional[DateLike] = None, order_days: S
     return out.join(means, out["experiment_id"] == means["_sexp"], "left").drop("_sexp")
 
 
-def replay_time_errors(t: Tables, completions: DataFrame) -> DataFrame:
+def replay_time_errors(t: Tables) -> DataFrame:
     """Simulated minus real delivery time per run and fleet: bias, typical error and correlation.
 
     Pairs each completed delivery of an order that is not a pre-order with the
@@ -575,7 +587,7 @@ def replay_time_errors(t: Tables, completions: DataFrame) -> DataFrame:
         "fleet_id", "created_at", F.col("timings.actual_delivery_time").alias("real"),
         explode_fields("deliveries", {"id": "id", "status": "delivery_status"}).alias("d"))
     d = d.where((F.col("d.status") == "completed") & F.col("real").isNotNull())
-    done = completions.where(F.col("completed_at").isNotNull()).distinct()
+    done = t.sim_completions.where(F.col("completed_at").isNotNull()).distinct()
     simulated = (F.unix_micros("completed_at") - F.unix_micros("created_at")) / F.lit(1e6)
     pairs = d.join(done.select("simulation_run_id", "delivery_id", "completed_at"), F.col("d.id") == F.col("delivery_id")) \
         .select("simulation_run_id", "fleet_id", F.col("real").cast("double").alias("real"), simulated.alias("simulated"))
@@ -635,29 +647,65 @@ def slice_coverage(t: Tables, sim_date: Optional[DateLike] = None, order_days: S
     )
 
 
+def slice_threshold_accuracy(t: Tables, name_like: Optional[str] = sim.DEFAULT_NAME_LIKE,
+                             prefix: str = sim.THRESHOLD_PREFIX, token: str = sim.THRESHOLD_TOKEN) -> DataFrame:
+    """Relative error of the simulator against production, per slice threshold and KPI, over all replays.
+
+    Each simulation day of a run counts as a replay with its own window. Many
+    replays share a window, so production is measured once per distinct
+    window of a fleet and then set beside every replay of it.
+    """
+    windows = win.run_windows(t, by_sim_day=True)
+    exps = t.sim_experiments if name_like is None else t.sim_experiments.where(F.col("name").like(name_like))
+    exps = exps.select(F.col("id").alias("experiment_id"), sim.threshold_label("name", prefix, token).alias("threshold"))
+    runs = t.sim_runs.join(exps, "experiment_id").select(F.col("id").alias("simulation_run_id"), "threshold")
+    simulated = t.sim_statistics.withColumnRenamed("created_date", "sim_date").groupBy("sim_date", "simulation_run_id").agg(
+        *[F.avg(s).alias(f"sim_{p}") for p, s in SLICE_ACCURACY_PAIRS])
+    replays = stored_table(windows.join(simulated, ["sim_date", "simulation_run_id"]).join(runs, "simulation_run_id"),
+                           "replays")
+
+    span = ["fleet_id", "start_ts", "end_ts"]
+    hours = win.window_hours(replays.select(*span).distinct(), span)
+    orders = t.fleet_orders.select(
+        "fleet_id", "created_at", "order_id", (F.col("timings.actual_delivery_time") / F.lit(60)).alias("delivery_time"),
+        (F.col("timings.to_vendor_time") / F.lit(60)).alias("time_to_pickup"))
+    work = t.working_minutes.select("fleet_id", "created_at", (F.col("working_time") / F.lit(60)).alias("working_hrs"))
+    produced = win.in_window_hours(orders.unionByName(work, allowMissingColumns=True), hours).groupBy(*span).agg(
+        F.count_distinct("order_id").alias("prod_orders"),
+        F.avg("delivery_time").alias("prod_avg_delivery_time"),
+        F.avg("time_to_pickup").alias("prod_avg_time_to_pickup"),
+        F.sum("working_hrs").alias("prod_working_hours"))
+    long = _unpivot_pairs(replays.join(produced, span), ("threshold",), [(p, p) for p, _ in SLICE_ACCURACY_PAIRS])
+    error = (F.col("sim_value") - F.col("prod_value")) / F.col("prod_value")
+    return long.where(F.col("sim_value").isNotNull() & (F.col("prod_value") != 0)).groupBy("threshold", "kpi").agg(
+        F.count(F.lit(1)).alias("windows"), F.avg(error).alias("mean_rel_error"),
+        F.avg(F.abs(error)).alias("mean_abs_rel_error"))
+
+
 def completion_rate(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scope = ALL) -> DataFrame:
-    """Share of each run's replayed orders completed before the run's replay window ended.
+    """Share of each run's replayed orders that were completed before the simulation ended.
 
-    No table records a simulated completion time, so an order's completion
-    is taken as ``created_at + actual_delivery_time`` and the simulation end
-    as the last creation time among the deliveries the run replayed.
+    An order is completed once the simulator has completed every delivery of it
+    that the run replayed, the last one no later than the run's end. A delivery
+    without a completion time was not completed. A resumed run ends at its last
+    end; a run without a recorded end has neither completed orders nor a rate.
     """
-    sims = win.sim_day_filter(t.sim_deliveries, sim_date).select("simulation_run_id", "delivery_id")
-    o = order_days.days(t.fleet_orders).select(
-        "order_id", "created_at", F.col("timings.actual_delivery_time").alias("_adt"),
-        explode_fields("deliveries", {"id": "id", "created_at": "created_at"}).alias("d"))
-    o = o.select("order_id", "created_at", "_adt", F.col("d.id").alias("_did"), F.col("d.created_at").alias("_dts"))
-    matched = sims.join(o, sims["delivery_id"] == o["_did"])
-    ends = matched.groupBy(F.col("simulation_run_id").alias("_erun")).agg(F.max("_dts").alias("ended_at"))
-    per_order = matched.groupBy("simulation_run_id", "order_id").agg(
-        F.max(F.timestamp_micros(F.unix_micros("created_at") + F.col("_adt") * F.lit(1_000_000))).alias("completed_at"))
-    j = per_order.join(ends, per_order["simulation_run_id"] == ends["_erun"])
+    replayed = win.sim_day_filter(t.sim_deliveries, sim_date).select(
+        "simulation_run_id", "delivery_id", F.lit(True).alias("_replayed"))
+    done = win.sim_day_filter(t.sim_completions, sim_date).select("simulation_run_id", "delivery_id", "completed_at")
+    sims = replayed.unionByName(done, allowMissingColumns=True).groupBy("simulation_run_id", "delivery_id").agg(
+        F.max("_replayed").alias("_replayed"), F.max("completed_at").alias("completed_at")).where("_replayed")
+    ends = win.sim_day_filter(t.sim_run_ends, sim_date).groupBy(F.col("simulation_run_id").alias("_erun")).agg(
+        F.max("ended_at").alias("ended_at"))
+    sims = sims.join(ends, sims["simulation_run_id"] == ends["_erun"], "left")
+    deliveries = order_days.days(t.fleet_orders).select("order_id", F.explode("deliveries.id").alias("_did"))
+    in_time = F.coalesce(F.col("completed_at") <= F.col("ended_at"), F.lit(False))
+    per_order = sims.join(deliveries, sims["delivery_id"] == deliveries["_did"]).groupBy("simulation_run_id", "order_id").agg(
+        F.min(in_time).alias("_completed"), F.max("ended_at").alias("ended_at"))
+    agg = per_order.groupBy("simulation_run_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("_completed").alias("_n"), F.max("ended_at").alias("ended_at"))
     runs = t.sim_runs.select(F.col("id").alias("_rid"), F.col("status_name").alias("run_status"))
-    agg = j.groupBy("simulation_run_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count_if(F.coalesce(F.col("completed_at") <= F.col("ended_at"), F.lit(False))).alias("completed_orders"),
-        F.max("ended_at").alias("ended_at"),
-    )
-    agg = agg.join(runs, agg["simulation_run_id"] == runs["_rid"], "left")
-    return agg.select("simulation_run_id", "run_status", "orders", "completed_orders", "ended_at",
-                      safe_div(F.col("completed_orders"), F.col("orders")).alias("completion_rate"))
+    completed = F.when(F.col("ended_at").isNotNull(), F.col("_n"))
+    return agg.join(runs, agg["simulation_run_id"] == runs["_rid"], "left").select(
+        "simulation_run_id", "run_status", "orders", completed.alias("completed_orders"), "ended_at",
+        safe_div(completed, F.col("orders")).alias("completion_rate"))

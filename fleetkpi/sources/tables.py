@@ -1,4 +1,4 @@
-"""The seven input tables, how to load them, and the scope every report filters by."""
+"""The input tables, how to load them, and the scope every report filters by."""
 
 from __future__ import annotations
 
@@ -36,6 +36,8 @@ SCHEMAS = {
         "avg_pickup_late DOUBLE, avg_pickup_waiting DOUBLE, pct_customer_late DOUBLE, logistics_index DOUBLE"
     ),
     "sim_deliveries": "simulation_run_id BIGINT, delivery_id BIGINT, created_date DATE",
+    "sim_completions": "simulation_run_id BIGINT, delivery_id BIGINT, created_date DATE, completed_at TIMESTAMP",
+    "sim_run_ends": "simulation_run_id BIGINT, created_date DATE, ended_at TIMESTAMP",
 }
 
 # The KPI columns of sim_statistics, in stored order.
@@ -48,7 +50,7 @@ SIM_KPI_COLUMNS = (
 
 @dataclass
 class Tables:
-    """Lazy DataFrames of the seven inputs; any may be left out when unused."""
+    """Lazy DataFrames of the inputs; any may be left out when unused."""
 
     fleet_orders: Optional[DataFrame] = None
     delivery_outliers: Optional[DataFrame] = None
@@ -57,6 +59,8 @@ class Tables:
     sim_runs: Optional[DataFrame] = None
     sim_statistics: Optional[DataFrame] = None
     sim_deliveries: Optional[DataFrame] = None
+    sim_completions: Optional[DataFrame] = None
+    sim_run_ends: Optional[DataFrame] = None
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, layout: str = "{root}/{name}.parquet",

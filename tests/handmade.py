@@ -23,7 +23,7 @@ def delivery(id_, primary, status, stacked, created, near, picked, bag, delay):
 
 
 def handmade_tables(spark, extra_orders=(), extra_working=(), experiments=None, runs=None, stats=None,
-                    sims=None) -> Tables:
+                    sims=None, completions=(), run_ends=()) -> Tables:
     orders = [
         (1, FLEET, DAY, at(10), False, at(10, 20), (1800, 600, 300), [
             delivery(11, True, "completed", 1, at(10), at(10, 10), at(10, 14, 30), 600, 120),
@@ -54,5 +54,6 @@ def handmade_tables(spark, extra_orders=(), extra_working=(), experiments=None,
     frames = {
         "fleet_orders": orders, "delivery_outliers": outliers, "working_minutes": working,
         "sim_experiments": experiments, "sim_runs": runs, "sim_statistics": stats, "sim_deliveries": sims,
+        "sim_completions": list(completions), "sim_run_ends": list(run_ends),
     }
     return Tables(**{name: spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in frames.items()})

@@ -160,13 +160,16 @@ def test_copies_of_orders(spark):
 
 
 def test_completion_rate_by_hand(spark):
-    # Run 1 replays deliveries 11 (order 1, 10:00) and 21 (order 2, 11:00), so
-    # it ends at 11:00: order 1 is done at 10:30, order 2 only at 12:30. Run 2
-    # replays 21 and 31 (order 3, 12:00, no delivery time) and ends at 12:00.
-    # Odd rows: run 1 lists delivery 11 twice and a delivery no order has.
+    # Run 1 replays deliveries 11 and 12 (order 1), 21 (order 2) and 31 (order 3), and was resumed until 12:00.
+    # Order 1 is complete at 10:40, order 2 exactly at the end, order 3 was planned for later. Run 2 completes only
+    # one of order 1's deliveries; run 3 has no recorded end. Delivery 999 belongs to no order.
     day = dt.date(2024, 2, 12)
-    sims = [(1, 11, day), (1, 11, day), (1, 21, day), (1, 999, day), (2, 21, day), (2, 31, day)]
-    t = handmade_tables(spark, sims=sims)
+    sims = [(1, 11, day), (1, 11, day), (1, 12, day), (1, 21, day), (1, 31, day), (1, 999, day), (2, 11, day), (2, 12, day),
+            (3, 11, day)]
+    done = [(1, 11, day, at(10, 30)), (1, 12, day, at(10, 40)), (1, 12, day, at(10, 40)), (1, 21, day, at(12)),
+            (1, 31, day, at(12, 1)), (2, 11, day, at(10, 30)), (2, 12, day, None), (2, 21, day, at(10)), (3, 11, day, at(10, 30))]
+    ends = [(1, day, at(11)), (1, day, at(12)), (2, day, at(12)), (3, day, None)]
+    t = handmade_tables(spark, sims=sims, completions=done, run_ends=ends)
     got = {r["simulation_run_id"]: (r["orders"], r["completed_orders"], r["ended_at"], r["completion_rate"])
            for r in reports.completion_rate(t).collect()}
-    assert got == {1: (2, 1, at(11), 0.5), 2: (2, 0, at(12), 0.0)}
+    assert got == {1: (3, 2, at(12), pytest.approx(2 / 3)), 2: (1, 0, at(12), 0.0), 3: (1, None, None, None)}

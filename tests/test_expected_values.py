@@ -7,10 +7,11 @@ import datetime as dt
 import pytest
 
 from fleetkpi.functions.expressions import json_scalar, regexp_first
-from fleetkpi.operators import production, quality
+from fleetkpi.operators import production, quality, simulation
 from fleetkpi.operators.windows import collect_days
 from fleetkpi.plans import reports, store
-from fleetkpi.sources.tables import Scope
+from fleetkpi.plans.peak_load import hourly_peak_load
+from fleetkpi.sources.tables import SCHEMAS, Scope
 from fleetkpi.streaming import live
 from handmade import DAY, FLEET, at, delivery, handmade_tables
 
@@ -68,8 +69,8 @@ def test_replay_time_errors(spark):
     # Order 1 took 1800 s, order 2 5400 s; the simulator took 2000 and 5000 s. One row is stored twice.
     done = [(1, 11, DAY, at(10, 33, 20)), (1, 11, DAY, at(10, 33, 20)), (1, 21, DAY, at(12, 23, 20)), (1, 31, DAY, at(13)),
             (2, 21, DAY, at(12, 23, 20)), (2, 11, DAY, None)]
-    completions = spark.createDataFrame(done, "simulation_run_id long, delivery_id long, created_date date, completed_at timestamp")
-    rows = {r[0]: tuple(r)[2:] for r in reports.replay_time_errors(handmade_tables(spark), completions).collect()}
+    t = handmade_tables(spark, completions=done)
+    rows = {r[0]: tuple(r)[2:] for r in reports.replay_time_errors(t).collect()}
     assert rows == {1: (2, -100, 300, pytest.approx(1)), 2: (1, -400, 400, None)}
 
 
@@ -81,6 +82,42 @@ def test_current_orders(spark, tmp_path):
     assert rows == {1: (2000, 3), 2: (5400, 1), 3: (None, 1), 4: (None, 1)}
     kept = spark.read.parquet(str(tmp_path / "t")).filter("order_id = 1").first()
     assert [d.id for d in kept.deliveries] == [11]
+    again = store.write_current_orders(spark.read.parquet(str(tmp_path / "t")), str(tmp_path / "again")).collect()
+    assert {r.order_id: (r.actual_delivery_time, r.stored_rows) for r in again} == {i: (time, 1) for i, (time, _) in rows.items()}
+
+
+def test_hourly_peak_load(spark):
+    # Made-up orders of one fleet: 1 is open 10:00-10:30 and, in a later version, until 11:10; 2 opens as 3 closes.
+    def order(id_, start, seconds, preorder=False):
+        return (id_, "fleet-1", DAY, start, preorder, None, (seconds, 0, 0), None)
+
+    orders = spark.createDataFrame([
+        order(1, at(10), 1800), order(1, at(10), 4200), order(1, at(10), 4200), order(3, at(10, 10), 1200),
+        order(2, at(10, 30), 1800), order(4, at(10, 45), 0), order(5, at(10, 45), 600, None), order(6, at(10, 45), 600, True),
+        order(7, at(13), 7200)], SCHEMAS["fleet_orders"])
+    working = spark.createDataFrame([("fleet-1", DAY, at(10, 5), 30.0), ("fleet-1", DAY, at(11, 20), None),
+                                     ("fleet-1", DAY, at(14, 59), 60.0), ("fleet-1", DAY, at(15), 60.0)], SCHEMAS["working_minutes"])
+    rows = {r.hour_start.hour: tuple(r)[2:] for r in hourly_peak_load(orders, working).collect()}
+    # At 11:00 order 2 has just closed; order 7 is open from 13:00 until 15:00, that instant excluded.
+    assert rows == {10: (3, 2, 0.5, 4.0), 11: (0, 1, None, None), 13: (1, 1, None, None), 14: (0, 1, 1.0, 1.0),
+                    15: (0, 0, 1.0, 0.0)}
+
+
+def test_slice_threshold_accuracy(spark):
+    # Run 1 holds orders 1 and 2 and 2 rider hours, run 2 orders 2 and 3 and 1 hour; the simulator says 50 and 60
+    # orders, 2 minutes of delivery, 4 minutes to pickup and 5 rider hours for both.
+    rows = {r.kpi: tuple(r)[2:] for r in reports.slice_threshold_accuracy(handmade_tables(spark)).collect()}
+    assert rows["orders"] == (2, pytest.approx((24 + 29) / 2), pytest.approx((24 + 29) / 2))
+    assert rows["avg_delivery_time"] == (2, pytest.approx((2 / 60 + 2 / 90) / 2 - 1), pytest.approx(1 - (2 / 60 + 2 / 90) / 2))
+    assert rows["avg_time_to_pickup"] == (2, pytest.approx((0 + 1 / 3) / 2), pytest.approx((0 + 1 / 3) / 2))
+    assert rows["working_hours"] == (2, pytest.approx((1.5 + 4) / 2), pytest.approx((1.5 + 4) / 2))
+
+
+def test_tags_with_text_behind_them_are_reported_as_malformed(spark):
+    # Made-up tags: valid JSON followed by other text.
+    tags = '{"fleet_id": "fleet-0", "date": "2024-01-03"} x'
+    t = handmade_tables(spark, experiments=[(7, "slice_a", "completed", tags)])
+    assert [r.reason for r in simulation.tag_parse_failures(t.sim_experiments).collect()] == ["malformed"]
 
 
 def test_stored_kpis_include_days_with_working_time_only(spark, tmp_path):
