@@ -35,7 +35,7 @@ class Page:
     """Element tree of a page with its text blocks as leaves, in page order; parents come before children."""
 
     def __init__(self, source: str):
-        self.parents, self.kinds, self.blocks, self.marked = [-1], [("page",)], {}, [False]
+        self.parents, self.kinds, self.blocks, self.marked = [-1], [()], {}, [False]
         open_tags, open_nodes, text, linked = ["page"], [0], [], [0, 0]
 
         def end_block() -> None:
@@ -123,23 +123,25 @@ class ContentModel:
                 total[state] += 1
                 seen[state].update(kinds)
                 if node:
-                    links[page.marked[parent], state] += 1
+                    links[node in page.blocks, page.marked[parent], state] += 1
         self.odds = {kind: (seen[1][kind] + rare) / (seen[0][kind] + rare) * total[0] / total[1]
                      for kind in seen[0] | seen[1]}
-        self.link = [[(links[a, b] + prior) / (links[a, 0] + links[a, 1] + 2 * prior) for b in (0, 1)] for a in (0, 1)]
+        # Text follows the element that holds it more closely than elements follow each other.
+        self.links = [[[(links[leaf, a, b] + prior) / (links[leaf, a, 0] + links[leaf, a, 1] + 2 * prior) for b in (0, 1)]
+                       for a in (0, 1)] for leaf in (0, 1)]
 
     def marginals(self, page: Page) -> list[float]:
         """Odds that each node is main text, by one sum-product pass up the tree and one down."""
         bounded = lambda value: min(1e60, max(1e-60, value))
-        link = self.link
+        links = [self.links[node in page.blocks] for node in range(len(page.parents))]
         belief = [bounded(math.prod([self.odds.get(kind, 1.0) for kind in kinds])) for kinds in page.kinds]
         upward = [1.0] * len(belief)
         for node in range(len(belief) - 1, 0, -1):
-            odds = belief[node]
+            odds, link = belief[node], links[node]
             upward[node] = (link[1][0] + link[1][1] * odds) / (link[0][0] + link[0][1] * odds)
             belief[page.parents[node]] = bounded(belief[page.parents[node]] * upward[node])
         for node in range(1, len(belief)):
-            rest = belief[page.parents[node]] / upward[node]
+            rest, link = belief[page.parents[node]] / upward[node], links[node]
             belief[node] = bounded(belief[node] * (link[0][1] + link[1][1] * rest) / (link[0][0] + link[1][0] * rest))
         return belief
 

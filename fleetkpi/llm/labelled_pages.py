@@ -45,4 +45,26 @@ PAGES = [
     <div class="share social notice" data-main="no"><p>Tell your friends.</p></div><footer data-main="no"><p>Filed under soups.</p>
     </footer><div id="comments" class="discussion" data-main="no"><ul><li class="comment reply"><p>Mine burned.</p></li></ul></div>
     </main></body>""",
+    """<body data-main><h1>Notes on glass</h1><p>Glass is made of sand, soda and lime.</p><p>It is clear when it is pure.</p><p>Old
+    panes are thicker at one end.</p></body>""",
+    """<p data-main>A letter without any frame.</p><p data-main>It has two paragraphs and ends here.</p>""",
+    """<body data-main><nav data-main="no"><a href="/">Home</a></nav><h1>Train times</h1><p>The first train leaves at six.</p><p>The
+    last one comes back at ten.</p><hr><div class="footer" data-main="no"><p>Printed by the station.</p></div></body>""",
+    """<body><header class="masthead"><h1>Valley news</h1><p>Every day since the flood.</p></header><article data-main><nav
+    data-main="no"><ul><li><a href="#a">Start</a></li></ul></nav><h1>Bees return</h1><p>The hives by the mill are full again.</p>
+    <aside data-main="no"><h3>More</h3><p>Honey prices rise.</p></aside><p>Keepers credit the mild winter.</p><div
+    class="advertisement advertising" data-main="no"><p>New boots for old.</p></div><form data-main="no"><p>Write to us.</p></form><p>A
+    second swarm is due.</p><div class="sidebar" data-main="no"><p>Five gardens to see.</p></div></article></body>""",
+    """<body><header><h1>Museum site</h1></header><main data-main><h1>Sources</h1><p><a href="/m">The map room</a></p><ul><li><a
+    href="/k">Letters of a keeper</a></li><li><a href="/l">Logs of the lighthouse</a></li></ul><p>All of them can be read on the
+    spot.</p><aside data-main="no"><p>Open until five.</p></aside></main><footer><p>By the museum.</p></footer></body>""",
+    """<body><header role="banner"><h1>Harbour times</h1><h2>News from the quay</h2></header><div role="navigation"><a href="/">Home</a>
+    </div><div role="main" data-main><p>The ferry runs again.</p><p>It takes an hour.</p></div><div role="complementary"><p>Tide tables
+    are sold here.</p></div><section class="comment response"><h2>Comments</h2><p>At last, I missed it.</p></section><div
+    role="contentinfo"><p>Harbour times, since the war.</p></div></body>""",
+    """<body><div class="post-header header"><p>The walking blog</p></div><div class="post" data-main><h2>Mud and stiles</h2><p>The path
+    was under water.</p><p>We took the road.</p></div><div class="related-posts"><h3>Related posts</h3><p>Ten dry walks for
+    spring.</p></div><div class="recent-posts widget"><p>Boots that last.</p></div></body>""",
+    """<body data-main><p>The well was dug by hand.</p><p>It took a summer.</p><p>The water is cold and tastes of iron.</p></body>""",
+    """<body data-main><p>Dear neighbours, the gate stays shut at night.</p><p>Ask at the mill for a key.</p></body>""",
 ]

@@ -22,6 +22,23 @@ def test_main_text_of_a_page():
     assert text == "Fish & chips\nFirst line goes on here\nSecond <b> paragraph with a link.\nitem one\nitem two"
 
 
+def test_main_text_in_other_layouts():
+    furniture = ('<nav><ul><li><a href="/">no</a></li></ul></nav><aside><h3>no</h3><p>no</p></aside><form>no<input></form>'
+                 '<div class="sidebar"><p>no</p></div>')
+    layouts = [
+        "<h1>yes</h1><p>yes</p><p>yes</p>",
+        "<p>yes</p><p>yes</p>",
+        f"<article><h1>yes</h1><p>yes</p>{furniture}<p>yes</p></article><footer>no</footer>",
+        '<article><h1>yes</h1><p><a href="/x">yes</a></p><p>yes</p></article>',
+        '<div role="navigation"><a href="/">no</a></div><div role="main"><p>yes</p></div><div role="contentinfo"><p>no</p></div>',
+        '<article><p>yes</p><div class="advertisement"><p>no</p></div></article><div id="comments"><p>no</p></div>',
+        '<div class="menu">no</div><div class="post-content"><h2>yes</h2><p>yes</p></div><div class="related-posts"><p>no</p></div>',
+    ]
+    for layout in layouts:
+        text = ContentModel().text(f"<html><body>{layout}</body></html>")
+        assert text.split("\n") == ["yes"] * layout.count("yes"), layout
+
+
 def test_broken_and_empty_pages(spark):
     rows = [(1, None, None, 1), (2, "u", "", 1), (3, "u", PAGE[:PAGE.index("goes")], 1), (4, "u", "<article><p>Half <a href='/x", 1),
             (5, "u", "</div></p><<<>", 1), (6, "u", "<article>" + "<div>" * 50 + "deep" + "<div>" * 3000, 1)]
