@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -16,6 +17,8 @@ from fleetkpi.session import stored_table
 
 # A posting list longer than this is split into chunks, and each pair of chunks compared in its own row.
 LIST_ROWS = 20_000
+# Up to this length, lists are compared many at a time.
+SHORT_LIST = 64
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -54,38 +57,56 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return rows.mapInArrow(of, "doc_id long, text_hash long, fingerprint long")
 
 
-def indexed_positions(max_bits: int) -> list[tuple[int, int]]:
-    """Pairs of byte positions such that fingerprints within ``max_bits`` agree on at least one pair.
+def indexed_positions(max_bits: int) -> list[tuple[int, ...]]:
+    """Sets of byte positions such that fingerprints within ``max_bits`` agree on all bytes of at least one set.
 
-    They share ``8 - max_bits`` bytes or more. With the positions dealt into
-    one group fewer than that, two shared bytes fall into the same group.
+    They share ``8 - max_bits`` bytes or more, and every choice of that many
+    positions contains one of the sets. Sets have three positions where so many
+    are shared: a posting list then holds one in 16 million fingerprints.
     """
-    if not 0 <= max_bits <= 6:
-        raise ValueError("max_bits must lie between 0 and 6")
-    groups = 7 - max_bits
-    return [pair for g in range(groups) for pair in combinations(range(g, 8, groups), 2)] or [(0, 1)]
+    if not 0 <= max_bits <= 7:
+        raise ValueError("max_bits must lie between 0 and 7")
+    shared = 8 - max_bits
+    missing, chosen = {frozenset(own) for own in combinations(range(8), shared)}, []
+    while missing:
+        best = max(combinations(range(8), min(3, shared)), key=lambda own: sum(some.issuperset(own) for some in missing))
+        missing = {some for some in missing if not some.issuperset(best)}
+        chosen.append(best)
+    return chosen
 
 
-def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links that connect all fingerprints (uint64) of a posting list that are joined by close pairs.
+def close(some: np.ndarray, others: np.ndarray, max_bits: int) -> np.ndarray:
+    """Which fingerprints (uint64) share the guaranteed minimum of bytes by position and differ in few enough bits."""
+    apart = some ^ others
+    shared = (apart.view(np.uint8).reshape(*apart.shape, 8) == 0).sum(axis=-1)
+    return (shared >= 8 - max_bits) & (np.bitwise_count(apart) <= max_bits)
+
 
-    For each fingerprint, counts the bytes it shares by position with those
-    not reached yet, keeps those with the guaranteed minimum of shared bytes
-    and verifies their bit distance. At most one link per fingerprint comes out.
+def lists_with_links(prints: np.ndarray, lengths: np.ndarray, max_bits: int) -> np.ndarray:
+    """Numbers of the posting lists, laid end to end in ``prints``, that may hold a close pair.
+
+    Most lists are short and hold none; they are compared together, each
+    fingerprint with the one so many places further on. Long lists all count.
     """
-    def close(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-        apart = one ^ others
-        shared = (apart.view(np.uint8).reshape(*apart.shape, 8) == 0).sum(axis=-1)
-        return (shared >= 8 - max_bits) & (np.bitwise_count(apart) <= max_bits)
+    own, found = np.repeat(np.arange(len(lengths)), lengths), lengths > SHORT_LIST
+    for step in range(1, min(SHORT_LIST, lengths.max(initial=0))):
+        at = np.flatnonzero(own[step:] == own[:-step])
+        found[own[at][close(prints[at], prints[at + step], max_bits)]] = True
+    return np.flatnonzero(found)
+
 
-    if len(prints) <= 64 and close(prints[:, None], prints[None, :]).sum() == len(prints):
-        return []
+def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+    """Links that connect all fingerprints of a posting list that are joined by close pairs.
+
+    Each fingerprint is compared with those not reached yet. At most one link
+    per fingerprint comes out.
+    """
     links, rest = [], prints
     while len(rest) > 1:
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             one = reached.pop()
-            near = close(one, rest)
+            near = close(one, rest, max_bits)
             if near.any():
                 links += [(int(one), int(other)) for other in rest[near]]
                 reached.extend(rest[near])
@@ -96,18 +117,19 @@ def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
 def close_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """Links ``(a, b)`` that connect distinct fingerprints within ``max_bits`` of each other.
 
-    An inverted index lists fingerprints by the values of two byte positions.
-    Lists with more than ``LIST_ROWS`` entries are cut into chunks, and every
-    pair of chunks becomes a list of its own, so no list outgrows a task.
+    An inverted index lists fingerprints by their bytes at the indexed
+    positions. Lists with more than ``LIST_ROWS`` entries are cut into chunks,
+    and every pair of chunks becomes a list of its own, so no list outgrows a
+    task.
     """
     if max_bits == 0:
         return prints.sparkSession.createDataFrame([], "a long, b long")
     byte = lambda at: F.shiftrightunsigned("fingerprint", 8 * at).bitwiseAND(255)
-    keys = F.array(*[F.lit(slot * 65536) + byte(i) * 256 + byte(j)
-                     for slot, (i, j) in enumerate(indexed_positions(max_bits))])
+    keys = F.array(*[reduce(lambda key, at: key * 256 + byte(at), own, F.lit(slot)).cast("int")
+                     for slot, own in enumerate(indexed_positions(max_bits))])
     entries = prints.select("fingerprint", F.explode(keys).alias("posting"))
-    long_lists = (entries.groupBy("posting").count().filter(F.col("count") > LIST_ROWS)
-                  .select("posting", F.ceil(F.col("count") / LIST_ROWS).alias("chunks")))
+    long_lists = stored_table(entries.groupBy("posting").count().filter(F.col("count") > LIST_ROWS)
+                              .select("posting", F.ceil(F.col("count") / LIST_ROWS).alias("chunks")), "simhash-long-lists")
     chunks = F.coalesce("chunks", F.lit(1))
     chunk = F.pmod(F.xxhash64("fingerprint"), chunks)
     tiles = F.transform(F.sequence(F.lit(0).cast("long"), chunks - 1),
@@ -121,8 +143,10 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
         for batch in batches:
             column = batch.column(0)
             values = column.flatten().to_numpy().astype(np.int64).view(np.uint64)
-            ends = np.cumsum(column.value_lengths().to_numpy())
-            found = [pair for own in np.split(values, ends[:-1]) for pair in spanning_links(own, max_bits)]
+            lengths = column.value_lengths().to_numpy()
+            ends = np.cumsum(lengths)
+            found = [pair for i in lists_with_links(values, lengths, max_bits)
+                     for pair in spanning_links(values[ends[i] - lengths[i]:ends[i]], max_bits)]
             pairs = np.array(found, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 

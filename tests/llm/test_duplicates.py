@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -87,7 +88,7 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in found} == plain_components(prints, 4)
 
 
-@pytest.mark.parametrize("most", [0, 1, 3, 4, 6])
+@pytest.mark.parametrize("most", [0, 1, 3, 4, 6, 7])
 def test_close_fingerprints_lose_no_link(spark, monkeypatch, most):
     monkeypatch.setattr(simhash, "LIST_ROWS", 5)  # cuts long lists into chunks
     rng = random.Random(most)
@@ -102,11 +103,18 @@ def test_close_fingerprints_lose_no_link(spark, monkeypatch, most):
     assert {p: roots.get(p, p) for p in prints} == plain_components({p: p for p in prints}, most)
 
 
-def test_every_pair_of_close_codes_shares_an_indexed_pair_of_bytes():
-    for most in range(1, 7):
-        for _ in range(300):
-            changed = set(np.random.default_rng().choice(8, most, replace=False).tolist())
-            assert any(not {i, j} & changed for i, j in simhash.indexed_positions(most))
+def test_every_pair_of_close_codes_agrees_on_some_indexed_bytes():
+    for most in range(8):
+        indexed = simhash.indexed_positions(most)
+        assert all(any(not changed & set(own) for own in indexed) for changed in map(set, combinations(range(8), most)))
+
+
+def test_lists_with_links_are_found_at_any_length():
+    rng = np.random.default_rng(3)
+    lists = [rng.integers(1, 2 ** 63, size).astype(np.uint64) for size in (1, 2, 5, 64, 65, 3, 30)]
+    assert simhash.lists_with_links(np.concatenate(lists), np.array(list(map(len, lists))), 4).tolist() == [4]
+    lists[3][63], lists[6][7] = lists[3][0] ^ np.uint64(5), lists[6][6] ^ np.uint64(15)
+    assert simhash.lists_with_links(np.concatenate(lists), np.array(list(map(len, lists))), 4).tolist() == [3, 4, 6]
 
 
 def test_components_of_a_long_chain(spark):
