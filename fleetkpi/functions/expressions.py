@@ -42,6 +42,11 @@ def safe_div(num: Column, den: Column) -> Column:
     return F.try_divide(num, den)
 
 
+def correlation(x: Column | str, y: Column | str) -> Column:
+    """Pearson correlation of two columns without NULLs; NULL, not an error, if either is constant."""
+    return safe_div(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def is_false(c: Column | str) -> Column:
     """TRUE only for FALSE: a NULL flag is not false."""
     return col(c).eqNullSafe(F.lit(False))

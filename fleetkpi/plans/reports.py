@@ -14,7 +14,8 @@ from typing import Optional, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetkpi.functions.expressions import MICROS_PER_HOUR, explode_fields, minutes_plus_seconds, safe_div, utc_date
+from fleetkpi.functions.expressions import (MICROS_PER_HOUR, correlation, explode_fields, minutes_plus_seconds, safe_div,
+                                            utc_date)
 from fleetkpi.operators import production as prod
 from fleetkpi.operators import simulation as sim
 from fleetkpi.operators import windows as win
@@ -432,7 +433,7 @@ def sim_prod_calibration(t: Tables, scope: Scope = ALL) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.regr_slope(y, x).alias("_slope"),
         F.regr_intercept(y, x).alias("_intercept"),
-        F.corr(x, y).alias("_corr"),
+        correlation(x, y).alias("_corr"),
         F.var_pop(x).alias("_varx"),
     )
     # Every KPI gets a row, with n = 0 when no fleet-day has both values.
@@ -443,7 +444,7 @@ def sim_prod_calibration(t: Tables, scope: Scope = ALL) -> DataFrame:
         "kpi", "n",
         F.when(ok, F.col("_slope")).alias("slope"),
         F.when(ok, F.col("_intercept")).alias("intercept"),
-        F.when(ok & ~F.isnan(F.col("_corr")), F.col("_corr") * F.col("_corr")).alias("r2"),
+        F.when(ok, F.col("_corr") * F.col("_corr")).alias("r2"),
     )
 
 
@@ -592,10 +593,9 @@ def replay_time_errors(t: Tables) -> DataFrame:
     pairs = d.join(done.select("simulation_run_id", "delivery_id", "completed_at"), F.col("d.id") == F.col("delivery_id")) \
         .select("simulation_run_id", "fleet_id", F.col("real").cast("double").alias("real"), simulated.alias("simulated"))
     error = F.col("simulated") - F.col("real")
-    varies = (F.min("real") < F.max("real")) & (F.min("simulated") < F.max("simulated"))
     return pairs.groupBy("simulation_run_id", "fleet_id").agg(
         F.count(F.lit(1)).alias("deliveries"), F.avg(error).alias("mean_error_s"),
-        F.avg(F.abs(error)).alias("mean_abs_error_s"), F.when(varies, F.corr("simulated", "real")).alias("correlation"))
+        F.avg(F.abs(error)).alias("mean_abs_error_s"), correlation("simulated", "real").alias("correlation"))
 
 
 def partial_prod_vs_sim(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scope = ALL,

@@ -59,6 +59,36 @@ def test_slices_against_their_day_and_the_simulator(spark):
     assert (row.sim_avg_pickup_late, row.sim_pct_customer_late) == (9, 11)
 
 
+def test_experiment_catalog(spark):
+    # Experiment 7 has a completed run with two rows of statistics, one without any, and a failed run; 8 has no run.
+    stats = [(1, DAY, 50, *[1.0] * 12), (1, DAY, 51, *[1.0] * 12), (3, DAY, 5, *[1.0] * 12)]
+    t = handmade_tables(
+        spark, runs=[(1, 7, "completed"), (2, 7, "completed"), (3, 7, "failed")], stats=stats,
+        experiments=[(7, "slice_hourly_80%_fleet-0", "completed", '{"fleet_id": "fleet-0", "date": "2024-01-03"}'),
+                     (8, "trial", "running", None)])
+    assert sorted(tuple(r) for r in simulation.experiment_catalog(t).collect()) == [
+        (7, "slice_hourly_80%_fleet-0", "completed", FLEET, DAY, "80%", 3, 2, 3, 1),
+        (8, "trial", "running", None, None, "100%", 0, 0, 0, 0)]
+
+
+def test_calibration_line(spark):
+    # Simulated and real deliveries: (50, 3) and (60, 3) on the first day, (20, 1) on the next.
+    order = (9, FLEET, NEXT, at(9, day=NEXT), False, None, (900, 60, 60), [
+        delivery(91, True, "completed", 1, at(9, day=NEXT), at(9, 5, day=NEXT), at(9, 9, day=NEXT), 300, 30)])
+    tags = '{"fleet_id": "fleet-0", "date": "%s"}'
+    t = handmade_tables(
+        spark, extra_orders=[order], extra_working=[(FLEET, NEXT, at(9, day=NEXT), 60.0)],
+        experiments=[(7, "a", "completed", tags % DAY), (8, "b", "completed", tags % NEXT)],
+        runs=[(1, 7, "completed"), (2, 7, "completed"), (3, 8, "completed")],
+        stats=[(run, DAY, delivered, *[1.0] * 12) for run, delivered in ((1, 50), (2, 60), (3, 20))])
+    rows = {r.kpi: r for r in reports.sim_prod_calibration(t).collect()}
+    line = rows["deliveries"]
+    assert line.n == 3
+    assert (line.slope, line.intercept, line.r2) == pytest.approx((7 / 130, 0, 49 / 52), abs=1e-12)
+    # All simulated times are equal, so no line fits them.
+    assert rows["avg_delivery_time"].slope is None
+
+
 def test_partial_run_kpis_come_sorted_by_day(spark, data_dir):
     from fleetkpi import jobs
     days = [r.created_date for r in jobs.partial_run_kpis(spark, str(data_dir / "sf0.01")).collect()]
@@ -68,10 +98,10 @@ def test_partial_run_kpis_come_sorted_by_day(spark, data_dir):
 def test_replay_time_errors(spark):
     # Order 1 took 1800 s, order 2 5400 s; the simulator took 2000 and 5000 s. One row is stored twice.
     done = [(1, 11, DAY, at(10, 33, 20)), (1, 11, DAY, at(10, 33, 20)), (1, 21, DAY, at(12, 23, 20)), (1, 31, DAY, at(13)),
-            (2, 21, DAY, at(12, 23, 20)), (2, 11, DAY, None)]
+            (2, 21, DAY, at(12, 23, 20)), (2, 11, DAY, None), (3, 11, DAY, at(10, 33, 20)), (3, 12, DAY, at(10, 34, 20))]
     t = handmade_tables(spark, completions=done)
     rows = {r[0]: tuple(r)[2:] for r in reports.replay_time_errors(t).collect()}
-    assert rows == {1: (2, -100, 300, pytest.approx(1)), 2: (1, -400, 400, None)}
+    assert rows == {1: (2, -100, 300, pytest.approx(1)), 2: (1, -400, 400, None), 3: (2, 230, 230, None)}
 
 
 def test_current_orders(spark, tmp_path):
