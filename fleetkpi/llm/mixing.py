@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,19 +43,23 @@ def leaf_budgets(leaves: DataFrame, levels: int, weights: Sequence[Mapping[str,
 
     A node's capacity is that of the leaves below it, so a shortage is made up
     by siblings first, and only what a whole subtree lacks reaches its
-    ancestors' other branches.
+    ancestors' other branches. Leaves on a branch of weight 0 have none.
     """
     names = [f"l{i}" for i in range(levels)]
     total = F.sum("tokens").over(Window.partitionBy(F.lit(0))).cast("double")
     plan = leaves.withColumn("budget", total if budget is None else F.lit(float(budget)))
-    for depth in range(levels):
-        own = names[:depth + 1]
+    own_weights = []
+    for name, known in zip(names, weights):
         weight = F.lit(1.0)
-        if weights[depth]:
-            known = F.create_map(*[F.lit(x) for pair in weights[depth].items() for x in pair])
-            weight = F.coalesce(F.element_at(known, F.col(names[depth]).cast("string")).cast("double"), weight)
-        nodes = plan.groupBy(*own).agg((F.sum("tokens") * float(max_epochs)).alias("capacity"),
-                                       F.max("budget").alias("budget"))
+        if known:
+            given = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+            weight = F.coalesce(F.element_at(given, F.col(name).cast("string")).cast("double"), weight)
+        own_weights.append(weight)
+    wanted = reduce(Column.__and__, [weight > 0 for weight in own_weights])
+    room = F.when(wanted, F.col("tokens") * float(max_epochs)).otherwise(0.0)
+    for depth, weight in enumerate(own_weights):
+        own = names[:depth + 1]
+        nodes = plan.groupBy(*own).agg(F.sum(room).alias("capacity"), F.max("budget").alias("budget"))
         nodes = shares(nodes.withColumn("weight", weight).withColumn("node", F.col(names[depth])), own[:-1])
         nodes = nodes.select(*[F.col(n).alias(f"n_{n}") for n in own], F.col("budget").alias("given"))
         same = F.lit(True)

@@ -39,13 +39,12 @@ def test_budgets_match_repeated_sharing(spark, seed):
     budget, epochs = rng.choice([500.0, 4000.0, 1e6]), 3
     table = spark.createDataFrame([(*k, v) for k, v in leaves.items()], "l0 string, l1 string, tokens long")
     found = {(r.l0, r.l1): r.budget for r in leaf_budgets(table, 2, weights, budget, epochs).collect()}
-    # A branch whose only leaves have weight 0 can take nothing, whatever its size: such cases aren't compared.
-    top = {a: sum(v * epochs for (x, _), v in leaves.items() if x == a) for a in "xyz"}
+    # Leaves p have weight 0 and take nothing, so their branch has no room for them.
+    top = {a: sum(v * epochs for (x, b), v in leaves.items() if x == a and b != "p") for a in "xyz"}
     for a, share in fill(budget, {a: weights[0].get(a, 1.0) for a in "xyz"}, top).items():
         own = {b: v for (x, b), v in leaves.items() if x == a}
-        if set(own) != {"p"}:
-            for b, want in fill(share, {b: weights[1].get(b, 1.0) for b in own}, {b: v * epochs for b, v in own.items()}).items():
-                assert found[a, b] == pytest.approx(want, abs=1e-3)
+        for b, want in fill(share, {b: weights[1].get(b, 1.0) for b in own}, {b: v * epochs for b, v in own.items()}).items():
+            assert found[a, b] == pytest.approx(want, abs=1e-3)
 
 
 def test_mix_takes_whole_epochs_then_a_prefix(spark):
