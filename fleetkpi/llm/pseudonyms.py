@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from fleetkpi.llm.common import small_batches
 
 DIGIT = re.compile(r"\d")
-# Each kind of value begins with a digit, "+", "(", or, for account numbers, two capitals before digits.
-NUMBERS = re.compile(
-    r"(?<![\w.+])(?:"
-    r"(?P<date>[12]\d{3}-[01]\d-[0-3]\d|[0-3]?\d(?P<mark>[./-])[0-3]?\d(?P=mark)[12]\d{3})"
-    r"|(?P<address>\d{1,3}(?:\.\d{1,3}){3})"
-    r"|(?P<social>\d{3}-\d{2}-\d{4})"
-    r"|(?P<card>\d(?:[ -]?\d){12,18})"
-    r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
-    r"|\(\d{2,4}\) ?\d{3,4}[ .-]?\d{3,4}|0?\d{2,4}[ .-]\d{3,4}[ .-]\d{3,4})"
-    r"|(?P<account>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)"
-    r")(?![\w]|[.-]\d)")
+# Characters that numbers can hold; no value reaches across any other.
+RUN = re.compile(r"[\dA-Z+(][\dA-Z ()./+-]{5,}")
+START = re.compile(r"(?<![\w.+])(?=[\d+(]|[A-Z]{2}\d{2})")
+GROUP, STEP = re.compile(r"\w+"), re.compile(r"\w+|.")
+CARD = re.compile(r"\d+(?:[ -]\d+)*")
+FORMS = {kind: re.compile(f"(?:{form})(?!\\w|[.-]\\d)") for kind, form in {
+    "date": r"[12]\d{3}-[01]\d-[0-3]\d|[0-3]?\d(?P<mark>[./-])[0-3]?\d(?P=mark)[12]\d{3}",
+    "address": r"\d{1,3}(?:\.\d{1,3}){3}",
+    "social": r"\d{3}-\d{2}-\d{4}",
+    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
+             r"|\(\d{2,4}\) ?\d{3,4}[ .-]?\d{3,4}|0?\d{2,4}[ .-]\d{3,4}[ .-]\d{3,4}",
+    "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+}.items()}
 MAIL = re.compile(r"(?P<mail>(?<![\w.%+-])[\w.%+-]+(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+))")
 CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # 1900 to 2099
@@ -71,6 +73,23 @@ def account_check(country: str, number: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in number + country + '00')) % 97:02d}"
 
 
+def card_end(text: str, start: int) -> int | None:
+    """Where a valid card number from ``start`` on ends, if there is one.
+
+    Shorter endings go first, since a card is followed by its expiry or another
+    number more often than it has more than 16 digits.
+    """
+    run, digits = CARD.match(text, start), ""
+    for group in GROUP.finditer(text, start, run.end()) if run else ():
+        digits += group.group()
+        if len(digits) > 19:
+            break
+        if (len(digits) >= 13 and luhn_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1
+                and not re.match(r"\w|\.\d", text[group.end():group.end() + 2])):
+            return group.end()
+    return None
+
+
 def refill(shape: str, characters: str) -> str:
     """``shape`` with its letters and digits replaced in order; spaces and marks stay."""
     left = iter(characters)
@@ -149,27 +168,76 @@ class Pseudonymiser:
             return refill(text, digits[:2] + account_check(digits[:2], number) + number)
         return self._letters(kind, text)
 
+    def _value(self, text: str, start: int) -> tuple[str, int, int] | None:
+        """Kind, start and end of the valid value that begins at ``start``."""
+        card = card_end(text, start)
+        for kind, form in FORMS.items():
+            # A first group of fewer than four digits is rather a phone number than a card.
+            if kind == "phone" and card and GROUP.match(text, start).end() - start >= 4:
+                return "card", start, card
+            longest = form.match(text, start)
+            # What follows a value can look like a part of it, so shorter endings are tried too.
+            for group in reversed(list(GROUP.finditer(text, start, longest.end()))) if longest else ():
+                end = group.end()
+                whole = end == longest.end() or (form.fullmatch(text, start, end)
+                                                 and not re.match(r"[.-]\d", text[end:end + 2]))
+                if whole and self.replace(kind, text[start:end]) is not None and not (
+                        kind == "phone" and any(card_end(text, later.start()) for later in
+                                                GROUP.finditer(text, GROUP.search(text, start).end(), end))):
+                    return kind, start, end
+        return ("card", start, card) if card else None
+
+    def _values(self, text: str) -> list[tuple[str, int, int]]:
+        """Kinds, starts and ends of all valid numbers; after a failure the search goes on at the next group."""
+        out, at = [], 0
+        while begin := START.search(text, at):
+            value = self._value(text, begin.start())
+            out += [value] if value else []
+            at = value[2] if value else STEP.match(text, begin.start()).end()
+        return out
+
+    def _numbers(self, text: str, start: int, end: int) -> list[tuple[str, int, int, str]]:
+        """Kind, start, end and pseudonym of the values in one run of number characters.
+
+        Beside other numbers, a pseudonym can by chance be read with them as a
+        longer value. The run is then replaced again until it is read as the
+        original was, so that it can be restored.
+        """
+        first = max(0, start - 1)
+        around = text[first:end + 1]
+        found = self._values(around)
+        if not found:
+            return []
+        gaps = [around[a:b] for a, b in zip([0, *[v[2] for v in found]], [*[v[1] for v in found], len(around)])]
+        new = [around[a:b] for _, a, b in found]
+        while True:
+            new = [self.replace(kind, value) for (kind, _, _), value in zip(found, new)]
+            said, places = gaps[0], []
+            for (kind, _, _), value, gap in zip(found, new, gaps[1:]):
+                places.append((kind, len(said), len(said) + len(value)))
+                said += value + gap
+            if self._values(said) == places:
+                return [(kind, first + a, first + b, value) for (kind, a, b), value in zip(found, new)]
+
     def document(self, text: str) -> tuple[str, list[dict]]:
         """The text with all valid values replaced, and the replaced spans in the new text."""
-        spans = []
-        found = list(NUMBERS.finditer(text)) if DIGIT.search(text) else []
-        if "@" in text:
-            mails = list(MAIL.finditer(text))
-            inside = [(m.start(), m.end()) for m in mails]
-            found = sorted(mails + [m for m in found if not any(a < m.end() and m.start() < b for a, b in inside)],
-                           key=lambda m: m.start())
-        out, at, length = [], 0, 0
-        for match in found:
-            kind = match.lastgroup if match.lastgroup != "mark" else "date"
-            new = self.replace(kind, match.group())
-            if new is None:
-                continue
-            before = text[at:match.start()]
+        found, free = [], 0
+        mails = [m.span() for m in MAIL.finditer(text)] if "@" in text else []
+        for start, end in [*mails, (len(text), len(text))] if DIGIT.search(text) else mails:
+            for run in RUN.finditer(text, free, start):
+                if DIGIT.search(run.group()):
+                    found += self._numbers(text, *run.span())
+            if start < end:
+                found.append(("mail", start, end, self.replace("mail", text[start:end])))
+            free = end
+        out, spans, at, length = [], [], 0, 0
+        for kind, first, last, new in found:
+            before = text[at:first]
             start = length + len(before)
             length = start + len(new)
             out += [before, new]
             spans.append({"start": start, "end": length, "kind": kind})
-            at = match.end()
+            at = last
         return ("".join(out) + text[at:] if out else text), spans
 
 
@@ -180,7 +248,8 @@ def pseudonymised(docs: DataFrame, key: bytes, back: bool = False) -> DataFrame:
     network addresses and dates, if their check digits or ranges are valid.
     Under one key equal values get equal pseudonyms in all documents, and
     different values of one format get different ones; with ``back`` the same
-    key restores the originals.
+    key restores the originals. Only where a pseudonym would run together with
+    a number beside it does the value get another one there.
 
     A null text stays null without spans. Whole texts are read, repeated rows
     get equal results, other columns are not read, and an empty table gives an

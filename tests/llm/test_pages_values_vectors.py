@@ -74,6 +74,20 @@ def test_pseudonyms_keep_formats_and_can_be_restored(spark):
         assert Pseudonymiser(b"k", back=True).replace("date", new) == date
 
 
+def test_values_beside_other_numbers_are_replaced_and_restored():
+    # Made-up values for the test; the card numbers are well-known examples.
+    cases = [("4111 1111 1111 1111", "card", "", " 12/27"), ("4111 1111 1111 1111", "card", "", " 123"),
+             ("4111-1111-1111-1111", "card", "", "-123"), ("4111 1111 1111 1111", "card", "Room 123 ", ""),
+             ("4111 1111 1111 1111", "card", "2024 ", " 5"), ("555-123-4567", "phone", "", " 123 Main Street"),
+             ("BE68 5390 0754 7034", "account", "", " 2024"), ("+1 456 555 2186", "phone", "", " 4111 1111 1111 1111")]
+    for key in range(40):
+        there, back = Pseudonymiser(b"%d" % key), Pseudonymiser(b"%d" % key, back=True)
+        for value, kind, before, after in cases:
+            text, spans = there.document(before + value + after)
+            assert value not in text and spans[0]["kind"] == kind and spans[0]["start"] == len(before), (before, value, after)
+            assert spans[0]["end"] == len(before + value) and back.document(text)[0] == before + value + after
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3000, 64)).astype(np.float32)
