@@ -48,7 +48,8 @@ def features(text: bytes) -> np.ndarray:
 class OrdinalModel:
     """Cumulative-link regression: one weight vector for all grades and ordered thresholds between them.
 
-    P(grade > k) = sigmoid(w . x - threshold[k]).
+    P(grade > k) = sigmoid(w . x - threshold[k]). A model without grades knows
+    nothing about any text.
     """
 
     def __init__(self, grades: list[int], weights: np.ndarray, thresholds: np.ndarray):
@@ -59,7 +60,7 @@ class OrdinalModel:
         """Maximum likelihood by Adam over all rows; thresholds keep their order through positive steps."""
         grades = sorted(set(y.tolist()))
         if len(grades) < 2:
-            return cls(grades or [0], np.zeros(x.shape[1]), np.zeros(0))
+            return cls(grades, np.zeros(x.shape[1]), np.zeros(0))
         at = np.searchsorted(grades, y)
         above = np.array([(at > k).mean() for k in range(len(grades) - 1)])
         start = -np.log(above / (1 - above))
@@ -94,11 +95,12 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, most_rows: int = 4000) -> O
     """Fit the model on at most ``most_rows`` rated documents, chosen by a hash of their ids.
 
     ``ratings`` holds ``doc_id`` and an integer ``grade``; rows with a null in
-    either don't count. Features are made where the documents are read, and
-    only they reach the driver.
+    either, and those of documents that aren't in ``docs``, don't count. Features
+    are made where the documents are read, and only they reach the driver.
     """
+    present = docs.select(F.col("doc_id").alias("rated_id"))
     chosen = (ratings.select(F.col("doc_id").alias("rated_id"), F.col("grade").cast("int").alias("grade"))
-              .dropna().orderBy(F.xxhash64("rated_id"), "grade").limit(most_rows))
+              .dropna().join(present, "rated_id", "left_semi").orderBy(F.xxhash64("rated_id"), "grade").limit(most_rows))
     rated = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("rated_id")).select("text", "grade")
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +120,8 @@ def graded(docs: DataFrame, model: OrdinalModel, least_grade: int = 1, least_cha
     ``expected_grade``, ``chance``, the probability of ``least_grade`` or more,
     and ``accepted``, whether that reaches ``least_chance``.
 
-    Null and empty texts are rated by the feature for having no words. Whole
+    A model without grades accepts every document, and its grades and chances
+    are null. Null and empty texts are rated by the feature for having no words. Whole
     texts count, however long. Repeated rows get equal results, other columns
     are not read, and an empty table gives an empty result.
     """
@@ -128,6 +131,12 @@ def graded(docs: DataFrame, model: OrdinalModel, least_grade: int = 1, least_cha
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, most_bytes=2_000_000):
             above = model.above(np.array([features(text) for text in text_bytes(batch)]))
+            if not model.grades:
+                unknown = pa.nulls(len(above), pa.float64())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), batch.column("text_hash"), unknown, unknown, pa.array([True] * len(above))],
+                    ["doc_id", "text_hash", "expected_grade", "chance", "accepted"])
+                continue
             expected = model.grades[0] + above @ steps
             if model.grades[0] >= least_grade:
                 chance = np.ones(len(above))

@@ -50,6 +50,15 @@ def test_quality_of_odd_rows(spark):
     assert graded(docs.limit(0), model).count() == 0
 
 
+def test_quality_learns_from_the_ratings_of_the_given_documents(spark):
+    docs = spark.createDataFrame([(i, "Plain words." if i % 2 else "#### 0 0 0 0") for i in range(40)], "doc_id long, text string")
+    ratings = spark.range(5000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("grade"))
+    model = fit_quality(docs, ratings, most_rows=40)
+    assert model.grades == [0, 1] and {r.doc_id % 2 for r in accepted(docs, model).collect()} == {1}
+    unrated = fit_quality(docs, ratings.filter("doc_id >= 40"))
+    assert accepted(docs, unrated).count() == 40 and graded(docs, unrated).filter("chance is null").count() == 40
+
+
 def test_toxicity_on_held_out_documents_and_misspellings(spark, labelled):
     # Texts of quality 0 are garbled, and many of them no longer contain the words they were labelled for.
     held, labelled = jobs.id_remainder() == 0, labelled.filter("quality = 1")
