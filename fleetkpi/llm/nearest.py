@@ -14,6 +14,8 @@ from fleetkpi.session import stored_table
 BITS, PARTS = 64, 8
 # Rows of an index block and queries of a query block; one task compares one pair of blocks at a time.
 INDEX_ROWS, QUERY_ROWS = 32_768, 1_024
+# Bits by which the codes of two vectors may differ beyond what their angle suggests.
+SPARE_BITS = 4
 # Bits in which two bytes differ, by their exclusive or.
 BYTE_BITS = np.bitwise_count(np.arange(256, dtype=np.uint8))
 
@@ -44,16 +46,17 @@ def codes(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
     return np.packbits(vectors @ rotation >= 0, axis=1)
 
 
-def within_radius(queries: np.ndarray, rows: np.ndarray, radius: int) -> np.ndarray:
-    """Which row codes lie within ``radius`` bits of each query code.
+def within_radius(queries: np.ndarray, rows: np.ndarray, radius: int | np.ndarray) -> np.ndarray:
+    """Which row codes lie within ``radius`` bits of each query code; it can differ by query and row.
 
     Codes are indexed by each of their eight bytes. If two codes differ in at
     most ``radius`` bits, some byte differs in at most an eighth of that, so the
     buckets within that distance of the query's byte hold every such row.
     """
     found = np.zeros((len(queries), len(rows)), bool)
+    widest = np.broadcast_to(radius, found.shape).max(axis=1, keepdims=True)
     for part in range(PARTS):
-        buckets = BYTE_BITS[queries[:, part, None] ^ np.arange(256, dtype=np.uint8)] <= radius // PARTS
+        buckets = BYTE_BITS[queries[:, part, None] ^ np.arange(256, dtype=np.uint8)] <= widest // PARTS
         found |= buckets[:, rows[:, part]]
     apart = np.bitwise_count(queries.view(np.uint64) ^ rows.view(np.uint64).T)
     return found & (apart <= radius)
@@ -65,9 +68,13 @@ def best_in_block(query_vectors: np.ndarray, query_ids: np.ndarray, vectors: np.
 
     Rows whose code lies within ``radius`` are ranked by inner product. For a
     query with fewer than ``k`` such rows the radius widens until there are
-    enough, at last to the whole block.
+    enough, at last to the whole block. Codes show only direction, so the radius
+    then widens for each row by its length: to the angle at which a row that long
+    still reaches the ``k``-th score found, and ``SPARE_BITS`` more. Inner
+    products are computed for the rows found in these ways only.
     """
     query_codes, row_codes = codes(query_vectors, rotation), codes(vectors, rotation)
+    lengths, query_lengths = np.linalg.norm(vectors, axis=1), np.linalg.norm(query_vectors, axis=1)
     out = []
     for start in range(0, len(query_ids), 64):
         own = slice(start, start + 64)
@@ -76,12 +83,22 @@ def best_in_block(query_vectors: np.ndarray, query_ids: np.ndarray, vectors: np.
         while reach < BITS and (few := (near.sum(axis=1) < np.minimum(k, other.sum(axis=1)))).any():
             reach = min(BITS, reach + PARTS)
             near[few] = within_radius(query_codes[own][few], row_codes, reach) & other[few]
-        scores = np.where(near, query_vectors[own] @ vectors.T, -np.inf)
-        for query, line in zip(query_ids[own], scores):
-            least = np.partition(line, -k)[-k] if len(line) > k else -np.inf
-            at = np.flatnonzero((line >= least) & np.isfinite(line))
-            at = at[np.lexsort((ids[at], -line[at]))][:k]
-            out.append((np.full(len(at), query), ids[at], line[at]))
+        rows = [np.flatnonzero(line) for line in near]
+        scores = [vectors[at] @ query for at, query in zip(rows, query_vectors[own])]
+        least = np.array([np.partition(line, -k)[-k] if len(line) >= k else -np.inf for line in scores])
+        cosine = np.clip((least / query_lengths[own])[:, None] / lengths, -1, 1)
+        wide = np.floor(np.arccos(cosine) * (BITS / np.pi)).astype(np.uint8) + np.uint8(SPARE_BITS)
+        more = within_radius(query_codes[own], row_codes, wide) & other & ~near
+        # A row too short to reach the score at any angle is left out.
+        more &= cosine < 1
+        for query, query_id, at, line, added in zip(query_vectors[own], query_ids[own], rows, scores, more):
+            added = np.flatnonzero(added)
+            at, line = np.r_[at, added], np.r_[line, vectors[added] @ query]
+            if len(line) > k:
+                top = line >= np.partition(line, -k)[-k]
+                at, line = at[top], line[top]
+            order = np.lexsort((ids[at], -line))[:k]
+            out.append((np.full(len(order), query_id), ids[at[order]], line[order]))
     return out
 
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from fleetkpi.llm.html_text import ContentModel, main_text
-from fleetkpi.llm.nearest import nearest
+from fleetkpi.llm.nearest import best_in_block, learn_rotation, nearest
 from fleetkpi.llm.pseudonyms import Permutation, Pseudonymiser, luhn_digit, pseudonymised
 
 PAGE = """<!doctype html><html><head><title>Site</title><style>p{}</style><script>var t="</p><p>no";</script></head><body>
@@ -110,3 +110,18 @@ def test_nearest_vectors_against_all_pairs(spark):
     few = nearest(table.filter("vec_id < 5"), F.lit(True)).groupBy("query_id").count().collect()
     assert sorted(r["count"] for r in few) == [4] * 5
     assert nearest(table.limit(0), F.lit(True)).count() == 0 and nearest(table.filter("vec_id >= 5100"), F.lit(True)).count() == 0
+
+
+def test_nearest_vectors_of_unequal_length():
+    rng = np.random.default_rng(2)
+    flat = rng.normal(size=(8000, 64))
+    rotation, ids = learn_rotation(flat / np.linalg.norm(flat, axis=1, keepdims=True)), np.arange(8000)
+    for spread in (0, 0.5, 1, 2):
+        vectors = flat * np.exp(spread * rng.normal(size=(8000, 1)))
+        hits = 0
+        for query, near, scores in best_in_block(vectors[:200], ids[:200], vectors, ids, rotation, 28, 20):
+            exact = vectors @ vectors[query[0]]
+            exact[query[0]] = -np.inf
+            assert np.allclose(scores, exact[near])
+            hits += len(set(near.tolist()) & set(np.argsort(-exact)[:20].tolist()))
+        assert hits / 20 / 200 >= 0.9, spread
