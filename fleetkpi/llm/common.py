@@ -44,6 +44,24 @@ def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return rows.join(gone, same, "left_anti").select("row.*")
 
 
+def one_of_each(docs: DataFrame, spare: DataFrame) -> DataFrame:
+    """``docs`` without the rows that others stand for, as listed in ``spare(doc_id, text_hash, shared)``.
+
+    Where ``shared`` is true, the row that stays has the same id and text as
+    the spare one, so exactly one whole row of these is kept.
+    """
+    spare = stored_table(spare.select("doc_id", "text_hash", "shared"), "spare-rows")
+    rest = without_rows(docs, spare.filter("not shared"))
+    shared = spare.filter("shared").select("doc_id", "text_hash").distinct()
+    if shared.isEmpty():
+        return rest
+    keys = shared.select(F.col("doc_id").alias("shared_id"), F.col("text_hash").alias("shared_hash"))
+    rows = rest.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), text_hash().alias("own_hash"))
+    same = F.col("own_id").eqNullSafe(F.col("shared_id")) & (F.col("own_hash") == F.col("shared_hash"))
+    single = rows.join(keys, same, "left_semi").groupBy("own_id", "own_hash").agg(F.first("row").alias("row"))
+    return without_rows(rest, shared).union(single.select("row.*"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of an undirected graph, as ``(node, root)`` for every linked node.
 

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetkpi.llm.common import small_batches, text_bytes, text_hash, without_rows
+from fleetkpi.llm.common import one_of_each, small_batches, text_bytes, text_hash
 from fleetkpi.session import stored_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -83,38 +83,43 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     """Groups of documents whose texts are identical after lower-casing A-Z.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (largest id of the
-    group, the row that stays), ``group_size``, ``kept``, ``text_sha256`` of the
-    lower-cased text, and ``text_hash`` of the stored text.
+    group), ``group_size``, ``kept``, true for exactly one row of the group,
+    ``text_sha256`` of the lower-cased text, ``text_hash`` of the stored text, and
+    ``keep_hash``, that of the row that stays.
 
     A null text is an empty text, so null and empty texts form one group. Rows
-    that repeat an id with the same text count towards ``group_size`` and share
-    one fate. A null id stays only where its whole group has null ids. Other
-    columns of ``docs`` are not read. An empty table gives an empty result.
+    that repeat an id count towards ``group_size`` like any other. A null id stays
+    only where its whole group has null ids. Other columns of ``docs`` are not
+    read. An empty table gives an empty result.
 
     Each task counts its fingerprints in a quotient filter; filters are merged
     region by region, so a text that makes up a third of all rows is one slot
     per filter. Only texts whose fingerprint repeats are compared in full.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_hash().alias("text_hash"))
-    marks = stored_table(rows.mapInArrow(_marks, MARKS), "exact-marks")
+    # Rows with the same id and text differ only in their place.
+    marks = stored_table(rows.mapInArrow(_marks, MARKS).withColumn("place", F.monotonically_increasing_id()), "exact-marks")
     region_bits = max(0, math.ceil(math.log2(max(1, marks.count()) / REGION_ROWS)))
     filters = marks.select("fingerprint").mapInArrow(_filters(region_bits), SLOTS)
     repeated = filters.groupBy("region").applyInPandas(_merge, "fingerprint long")
 
-    suspects = marks.join(repeated, "fingerprint", "left_semi").select(
-        F.col("doc_id").alias("suspect_id"), F.col("text_hash").alias("suspect_hash"))
+    marked = marks.join(repeated, "fingerprint", "left_semi")
+    suspects = marked.select(F.col("doc_id").alias("suspect_id"), F.col("text_hash").alias("suspect_hash"))
     same = F.col("doc_id").eqNullSafe(F.col("suspect_id")) & (F.col("text_hash") == F.col("suspect_hash"))
     groups = (rows.join(suspects, same, "left_semi")
               .groupBy(folded().alias("folded"))
-              .agg(F.max("doc_id").alias("largest"), F.count(F.lit(1)).alias("copies"))
+              .agg(F.count(F.lit(1)).alias("copies"))
               .filter("copies > 1")
-              .select(F.sha2(F.col("folded").cast("binary"), 256).alias("text_sha256"), "largest", "copies"))
-    keep = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("largest"))
-    return (marks.join(groups, "text_sha256", "left")
-            .select("doc_id", keep.alias("keep_id"), F.coalesce("copies", F.lit(1)).alias("group_size"),
-                    F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256", "text_hash"))
+              .select(F.sha2(F.col("folded").cast("binary"), 256).alias("text_sha256"), "copies"))
+    stays = marked.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "text_hash", "place")).alias("stays"))
+    own = lambda name: F.when(F.col("copies").isNull(), F.col(name)).otherwise(F.col(f"stays.{name}"))
+    return (marks.join(groups.join(stays, "text_sha256"), "text_sha256", "left")
+            .select("doc_id", own("doc_id").alias("keep_id"), F.coalesce("copies", F.lit(1)).alias("group_size"),
+                    (F.col("place") == own("place")).alias("kept"), "text_sha256", "text_hash",
+                    own("text_hash").alias("keep_hash")))
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document, the one with the largest id, of each group of equal texts."""
-    return without_rows(docs, exact_copies(docs).filter("not kept"))
+    shared = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("text_hash") == F.col("keep_hash"))
+    return one_of_each(docs, exact_copies(docs).filter("not kept").withColumn("shared", shared))

@@ -86,7 +86,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of equal texts over all documents."""
-    return exact_copies(table(spark, root, "documents")).drop("text_hash")
+    return exact_copies(table(spark, root, "documents")).drop("text_hash", "keep_hash")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetkpi.llm.common import components, small_batches, text_bytes, text_hash, without_rows
+from fleetkpi.llm.common import components, one_of_each, small_batches, text_bytes, text_hash
 from fleetkpi.session import stored_table
 
 # A posting list longer than this is split into chunks, and each pair of chunks compared in its own row.
@@ -157,8 +157,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     """Groups of documents linked by fingerprints that differ in at most ``max_bits`` bits.
 
     Returns one row per input row: ``doc_id``, ``text_hash`` of the stored text,
-    ``fingerprint`` as a long, and ``component_id``, the smallest id that can be
-    reached over links, the row's own included.
+    ``fingerprint`` as a long, ``component_id``, the smallest id that can be
+    reached over links, the row's own included, and ``root``, which tells groups
+    apart where ids repeat or are null.
 
     Null and empty texts have fingerprint 0 and link like any other. Rows that
     repeat an id stay separate rows. Null ids never name a component unless all
@@ -172,11 +173,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    classes = stored_table(rooted.join(smallest, "root").select("fingerprint", "component_id"), "simhash-components")
-    return prints.join(classes, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    classes = stored_table(rooted.join(smallest, "root").select("fingerprint", "component_id", "root"), "simhash-components")
+    return prints.join(classes, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "root")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document, the one with the smallest id, of each near-duplicate group."""
     found = near_duplicates(docs, shingle_words, max_bits)
-    return without_rows(docs, found.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    smallest = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    # Several rows of a group can have its smallest id; one of them stays.
+    tied = (found.filter(smallest).groupBy("root").agg(F.min("text_hash").alias("keep_hash"), F.count(F.lit(1)).alias("rows"))
+            .filter("rows > 1").select("root", "keep_hash"))
+    shared = found.filter(smallest).join(tied, "root").withColumn("shared", F.col("text_hash") == F.col("keep_hash"))
+    others = found.filter(~smallest).withColumn("shared", F.lit(False))
+    return one_of_each(docs, others.select("doc_id", "text_hash", "shared").union(shared.select("doc_id", "text_hash", "shared")))

@@ -129,6 +129,17 @@ def test_near_filter_keeps_columns_and_one_of_each_group(docs):
     assert {r.doc_id for r in kept.collect()} >= {1, 5, 7, 8, 9, 11} and kept.filter("doc_id in (2, 3, 6, 10, 12)").count() == 0
 
 
+def test_one_row_stays_where_copies_share_their_id(spark):
+    rows = [(1, "a b c d e"), (2, "A b c d e"), (2, "a b c d e"), (3, "once"), (None, "no id"), (None, "NO id"), (None, "other")]
+    twice = spark.createDataFrame(rows * 2, "doc_id long, text string")
+    marks = exact.exact_copies(twice).filter("kept").collect()
+    assert sorted((r.doc_id or 0, r.group_size) for r in marks) == [(0, 2), (0, 4), (2, 6), (3, 2)]
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in exact.without_exact_copies(twice).collect()) == [
+        (0, "no id"), (0, "other"), (2, "a b c d e"), (3, "once")]
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in simhash.without_near_duplicates(twice).collect()) == [
+        (0, "no id"), (0, "other"), (1, "a b c d e"), (3, "once")]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact.without_exact_copies(empty).count() == 0 and simhash.without_near_duplicates(empty).count() == 0
