@@ -8,9 +8,12 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetkpi.llm.exact_copies import exact_copies
+from fleetkpi.llm.exact_copies import exact_copies, folded
 from fleetkpi.llm.html_text import main_text
+from fleetkpi.llm.importance import resampled
+from fleetkpi.llm.language_id import languages
 from fleetkpi.llm.language_model import language_scores
+from fleetkpi.llm.manifest import manifest
 from fleetkpi.llm.mixing import mixed
 from fleetkpi.llm.nearest import nearest
 from fleetkpi.llm.packing import packed, pieces
@@ -112,3 +115,21 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document under a model of four fifths of them."""
     scores = language_scores(table(spark, root, "documents"), id_remainder() != 1)
     return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Hash tree over all documents, checked against a copy in which one text in five lost its capitals."""
+    changed = F.when((id_remainder() == 0) & F.col("text").isNotNull(), folded()).otherwise(F.col("text"))
+    return manifest(table(spark, root, "documents"), {"text": changed})
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark."""
+    return resampled(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    held_out = id_remainder(3) == 1
+    found = languages(table(spark, root, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
