@@ -48,11 +48,12 @@ PRIMARY_FIELDS = {name: name for name in ("id", "is_primary", "delivery_status",
                                           "rider_near_restaurant_at", "rider_picked_up_at")}
 
 
-def primary_rows(orders: DataFrame, scope: Scope = ALL) -> DataFrame:
+def primary_rows(orders: DataFrame, scope: Scope = ALL, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per in-scope order row and primary delivery, before distance checks are attached.
 
     An order without a primary delivery (empty or NULL array included) keeps
-    one row with a NULL primary id; two primaries give two rows.
+    one row with a NULL primary id; two primaries give two rows. ``carry`` names
+    further columns of ``orders`` to keep.
     """
     o = scope.apply(orders)
     arr = pick_fields("deliveries", PRIMARY_FIELDS)
@@ -62,6 +63,7 @@ def primary_rows(orders: DataFrame, scope: Scope = ALL) -> DataFrame:
         "created_date",
         "created_at",
         "is_preorder",
+        *carry,
         count_where(arr, lambda d: d["delivery_status"] == F.lit("completed")).alias("completed_n"),
         count_where(arr, lambda d: d["stacked_deliveries"] >= 1).alias("stack_del"),
         (F.col("timings.actual_delivery_time") / F.lit(60)).alias("delivery_time"),
@@ -83,7 +85,7 @@ def primary_rows(orders: DataFrame, scope: Scope = ALL) -> DataFrame:
 
 
 def order_rows(orders: DataFrame, outliers: DataFrame, scope: Scope = ALL, same_day: bool = True,
-               outlier_scope: Scope | None = None) -> DataFrame:
+               outlier_scope: Scope | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per order row and primary delivery, with every per-order fact.
 
     An order without a primary delivery (empty or NULL array included) keeps
@@ -94,7 +96,7 @@ def order_rows(orders: DataFrame, outliers: DataFrame, scope: Scope = ALL, same_
     reports need: the raw outlier flags, whether an outlier row matched, the
     signed pickup offset against the schedule and the primary wait.
     """
-    rows = primary_rows(orders, scope)
+    rows = primary_rows(orders, scope, carry)
     checks = outliers
     if same_day:
         checks = (outlier_scope or scope).days(checks)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetkpi.functions.expressions import (MICROS_PER_HOUR, correlation, explode_fields, minutes_plus_seconds, safe_div,
                                             utc_date)
 from fleetkpi.operators import production as prod
+from fleetkpi.operators import segments as seg
 from fleetkpi.operators import simulation as sim
 from fleetkpi.operators import windows as win
 from fleetkpi.session import stored_table
@@ -450,11 +451,6 @@ def sim_prod_calibration(t: Tables, scope: Scope = ALL) -> DataFrame:
 
 # ---------------------------------------------------------------- replayed slices
 
-PARTIAL_COLUMNS = (
-    "orders", "stack_rate", "avg_delivery_time", "avg_bag_time", "avg_del_late", "avg_pickup_waiting",
-    "avg_time_to_pickup", "pickup_distance_manhattan_mtrs", "working_hours",
-)
-
 # (production measure, simulator column) pairs by which slice thresholds are judged.
 SLICE_ACCURACY_PAIRS = (
     ("orders", "orders_delivered"), ("avg_delivery_time", "avg_delivery_time"),
@@ -462,56 +458,33 @@ SLICE_ACCURACY_PAIRS = (
 )
 
 
-def _slice_windows(t: Tables, sim_date, order_days: Scope, name_like, prefix, token, full_span: bool = False,
-                   per_run: bool = False) -> tuple[DataFrame, list]:
-    """Hours of every labelled window, and the days to read for them."""
+def _time_line(t: Tables, sim_date, order_days: Scope, name_like, prefix, token, full_span: bool = False,
+               per_run: bool = False) -> tuple[seg.TimeLine, list]:
+    """Segments under the labelled windows, and the days to read for them."""
     windows = win.materialised_run_windows(t, sim_date, order_days)
     labelled = win.experiment_windows(t, sim_date, order_days, name_like, prefix, token, windows=windows)
+    keys = ["experiment_id", "fleet_id", "threshold"]
     if per_run:
-        labelled = labelled.distinct()
+        labelled, keys = labelled.distinct(), ["experiment_id", "simulation_run_id", "fleet_id", "threshold"]
     spans = windows
     if full_span:
         spans = windows.select(F.explode(F.sequence(F.col("ord_date"), utc_date("end_ts"))).alias("ord_date"))
-    cols = ("experiment_id", "threshold", "simulation_run_id", "fleet_id", "start_ts", "end_ts")
-    return win.window_hours(labelled, cols), win.collect_days(spans)
+    return seg.time_line(labelled, keys), win.collect_days(spans)
 
 
-def _slice_inputs(t: Tables, hours: DataFrame, days: list, fleets) -> tuple[DataFrame, DataFrame]:
-    """Orders created inside some window, and working rows paired with their windows."""
+def _slice_inputs(t: Tables, line: seg.TimeLine, days: list, fleets) -> tuple[DataFrame, DataFrame]:
+    """Orders and working rows created inside some window, each once with its segment."""
     on_days = F.col("created_date").isin(days)
     orders = Scope(fleets=fleets).apply(t.fleet_orders, ts_col=None).where(on_days)
     work = Scope(fleets=fleets).apply(t.working_minutes, ts_col=None).where(on_days)
     work = work.select("fleet_id", "created_date", "created_at", (F.col("working_time") / F.lit(60)).alias("working_hrs"))
-    return win.in_window_hours(orders, hours, how="left_semi"), win.in_window_hours(work, hours)
+    return seg.in_segments(orders, line), seg.in_segments(work, line)
 
 
-def _slice_rows(t: Tables, sim_date, order_days: Scope, name_like, fleets, prefix, token,
-                full_span: bool, per_run: bool) -> tuple[DataFrame, list]:
-    """Order and working rows labelled with every window containing them, stacked for one aggregate.
-
-    Distance checks are attached only to orders inside some window. Also
-    returns the days read, which bound every ``created_date`` of the rows.
-    """
-    hours, days = _slice_windows(t, sim_date, order_days, name_like, prefix, token, full_span, per_run)
-    orders, work = _slice_inputs(t, hours, days, fleets)
-    rows = prod.order_rows(orders, t.delivery_outliers, ALL, same_day=False)
-    paired = win.in_window_hours(rows, hours).withColumn("_is_order", F.lit(1))
-    return paired.unionByName(work, allowMissingColumns=True), days
-
-
-def _partial_measures() -> list[Column]:
-    n = F.count("_is_order")
-    return [
-        F.count_distinct("order_id").alias("orders"),
-        (safe_div(F.sum("stack_del"), n) * F.lit(100)).alias("stack_rate"),
-        F.avg("delivery_time").alias("avg_delivery_time"),
-        F.avg("bag_time").alias("avg_bag_time"),
-        F.avg("del_late").alias("avg_del_late"),
-        F.avg("pickup_waiting").alias("avg_pickup_waiting"),
-        F.avg("time_to_pickup").alias("avg_time_to_pickup"),
-        (F.avg("pickup_km") * F.lit(1000)).alias("pickup_distance_manhattan_mtrs"),
-        F.sum("working_hrs").alias("working_hours"),
-    ]
+# Mean measures of the replayed slices -> what they average over order rows.
+SLICE_MEANS = {"avg_delivery_time": "delivery_time", "avg_bag_time": "bag_time", "avg_del_late": "del_late",
+               "avg_pickup_waiting": "pickup_waiting", "avg_time_to_pickup": "time_to_pickup",
+               "pickup_distance_manhattan_mtrs": "pickup_km"}
 
 
 def partial_run_kpis(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scope = ALL,
@@ -523,7 +496,8 @@ def partial_run_kpis(t: Tables, sim_date: Optional[DateLike] = None, order_days:
     The days read are computed first (the start days of all windows, or
     with ``full_span`` every day a window touches) and prune the order and
     working-time scans. ``per_run`` keys the result by run as well and counts
-    copied windows once.
+    copied windows once. Production is summed up once per segment between
+    window edges, so overlapping windows cost no further pass over the orders.
     """
     return _partial_run_kpis_and_days(t, sim_date, order_days, name_like, fleets, prefix, token, full_span,
                                       per_run)[0]
@@ -531,10 +505,23 @@ def partial_run_kpis(t: Tables, sim_date: Optional[DateLike] = None, order_days:
 
 def _partial_run_kpis_and_days(t: Tables, sim_date, order_days: Scope, name_like, fleets, prefix, token,
                                full_span: bool, per_run: bool) -> tuple[DataFrame, list]:
-    rows, days = _slice_rows(t, sim_date, order_days, name_like, fleets, prefix, token, full_span, per_run)
-    keys = ["experiment_id", "simulation_run_id", "fleet_id", "created_date", "threshold"] if per_run else \
-        ["experiment_id", "fleet_id", "created_date", "threshold"]
-    return rows.groupBy(*keys).agg(*_partial_measures()).orderBy("created_date"), days
+    """The report and the days read, which bound every ``created_date`` of its rows."""
+    line, days = _time_line(t, sim_date, order_days, name_like, prefix, token, full_span, per_run)
+    orders, work = _slice_inputs(t, line, days, fleets)
+    rows = prod.order_rows(orders, t.delivery_outliers, ALL, same_day=False, carry=("segment", "levels"))
+    stacked = rows.withColumn("_is_order", F.lit(1)).unionByName(work, allowMissingColumns=True)
+    parts = stacked.groupBy(*seg.PLACE, "created_date").agg(
+        F.count("_is_order").alias("_rows"), F.sum("stack_del").alias("_stacked"), F.sum("working_hrs").alias("working_hours"),
+        *[total for name, value in SLICE_MEANS.items()
+          for total in (F.sum(value).alias(name), F.count(value).alias(f"_{name}"))])
+    counts = seg.distinct_in_windows(orders, "order_id", line, name="orders")
+    out = seg.with_counts(seg.window_sums(parts, line), counts, [*line.keys, "created_date"])
+    means = {name: safe_div(F.col(name), F.col(f"_{name}")) for name in SLICE_MEANS}
+    means["pickup_distance_manhattan_mtrs"] *= F.lit(1000)
+    columns = ["experiment_id", *["simulation_run_id"] * per_run, "fleet_id", "created_date", "threshold"]
+    return out.select(*columns, F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+                      (safe_div(F.col("_stacked"), F.col("_rows")) * F.lit(100)).alias("stack_rate"),
+                      *[mean.alias(name) for name, mean in means.items()], "working_hours").orderBy("created_date"), days
 
 
 def approx_window_orders(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scope = ALL,
@@ -559,18 +546,23 @@ def slice_lateness(t: Tables, sim_date: Optional[DateLike] = None, order_days: S
     An order row counts once for each labelled window that contains it. The
     simulator's values are means over all statistics rows of the experiment.
     """
-    hours, days = _slice_windows(t, sim_date, order_days, name_like, prefix, token)
-    orders, work = _slice_inputs(t, hours, days, fleets)
+    line, days = _time_line(t, sim_date, order_days, name_like, prefix, token)
+    orders, work = _slice_inputs(t, line, days, fleets)
     offset = F.unix_micros("original_scheduled_pickup_at") - F.unix_micros(F.array_max("deliveries.rider_picked_up_at"))
-    facts = orders.select("fleet_id", "created_date", "created_at", F.col("timings.order_delay").alias("_delay"),
-                          offset.alias("_offset"), F.lit(1).alias("_is_order"))
-    rows = win.in_window_hours(facts, hours).unionByName(work, allowMissingColumns=True)
-    early = minutes_plus_seconds(F.col("_offset"))
-    out = rows.groupBy("experiment_id", "fleet_id", "created_date", "threshold").agg(
-        F.count("_is_order").alias("order_rows"),
-        safe_div(F.count_if(F.coalesce(F.col("_delay") >= 0, F.lit(False))), F.count("_is_order")).alias("customer_late"),
-        F.avg(F.when(early > 0, early)).alias("pickup_late_as_source"),
-        F.avg(F.when(F.col("_offset") < 0, -F.col("_offset") / F.lit(60e6))).alias("pickup_late_minutes"))
+    facts = orders.select(*seg.PLACE, "created_date", F.col("timings.order_delay").alias("_delay"), offset.alias("_offset"),
+                          F.lit(1).alias("_is_order"))
+    early, late = minutes_plus_seconds(F.col("_offset")), F.col("_offset") < 0
+    parts = facts.unionByName(work.select(*seg.PLACE, "created_date"), allowMissingColumns=True).groupBy(
+        *seg.PLACE, "created_date").agg(
+        F.count("_is_order").alias("order_rows"), F.count_if(F.coalesce(F.col("_delay") >= 0, F.lit(False))).alias("_late"),
+        F.sum(F.when(early > 0, early)).alias("_early"), F.count_if(F.coalesce(early > 0, F.lit(False))).alias("_early_n"),
+        F.sum(F.when(late, -F.col("_offset") / F.lit(60e6))).alias("_behind"),
+        F.count_if(F.coalesce(late, F.lit(False))).alias("_behind_n"))
+    out = seg.window_sums(parts, line).select(
+        "experiment_id", "fleet_id", "created_date", "threshold", "order_rows",
+        safe_div(F.col("_late"), F.col("order_rows")).alias("customer_late"),
+        safe_div(F.col("_early"), F.col("_early_n")).alias("pickup_late_as_source"),
+        safe_div(F.col("_behind"), F.col("_behind_n")).alias("pickup_late_minutes"))
     runs = t.sim_runs.select(F.col("id").alias("_rid"), F.col("experiment_id").alias("_sexp"))
     stats = win.sim_day_filter(t.sim_statistics, sim_date)
     means = stats.join(runs, stats["simulation_run_id"] == runs["_rid"]).groupBy("_sexp").agg(
@@ -665,16 +657,18 @@ def slice_threshold_accuracy(t: Tables, name_like: Optional[str] = sim.DEFAULT_N
                            "replays")
 
     span = ["fleet_id", "start_ts", "end_ts"]
-    hours = win.window_hours(replays.select(*span).distinct(), span)
-    orders = t.fleet_orders.select(
-        "fleet_id", "created_at", "order_id", (F.col("timings.actual_delivery_time") / F.lit(60)).alias("delivery_time"),
-        (F.col("timings.to_vendor_time") / F.lit(60)).alias("time_to_pickup"))
-    work = t.working_minutes.select("fleet_id", "created_at", (F.col("working_time") / F.lit(60)).alias("working_hrs"))
-    produced = win.in_window_hours(orders.unionByName(work, allowMissingColumns=True), hours).groupBy(*span).agg(
-        F.count_distinct("order_id").alias("prod_orders"),
-        F.avg("delivery_time").alias("prod_avg_delivery_time"),
-        F.avg("time_to_pickup").alias("prod_avg_time_to_pickup"),
-        F.sum("working_hrs").alias("prod_working_hours"))
+    line = seg.time_line(replays.select(*span).distinct(), span)
+    orders = seg.in_segments(t.fleet_orders, line).select(
+        *seg.PLACE, "order_id", F.col("timings.actual_delivery_time").alias("_delivery"), F.col("timings.to_vendor_time").alias("_pickup"))
+    work = seg.in_segments(t.working_minutes, line).select(*seg.PLACE, (F.col("working_time") / F.lit(60)).alias("_hours"))
+    parts = orders.unionByName(work, allowMissingColumns=True).groupBy(*seg.PLACE).agg(
+        *[total for name in ("_delivery", "_pickup") for total in (F.sum(name).alias(name), F.count(name).alias(f"{name}_n"))],
+        F.sum("_hours").alias("prod_working_hours"))
+    counts = seg.distinct_in_windows(orders, "order_id", line, (), "prod_orders")
+    produced = seg.with_counts(seg.window_sums(parts, line, ()), counts, span).select(
+        *span, F.coalesce("prod_orders", F.lit(0)).alias("prod_orders"), "prod_working_hours",
+        safe_div(F.col("_delivery"), F.col("_delivery_n") * 60).alias("prod_avg_delivery_time"),
+        safe_div(F.col("_pickup"), F.col("_pickup_n") * 60).alias("prod_avg_time_to_pickup"))
     long = _unpivot_pairs(replays.join(produced, span), ("threshold",), [(p, p) for p, _ in SLICE_ACCURACY_PAIRS])
     error = (F.col("sim_value") - F.col("prod_value")) / F.col("prod_value")
     return long.where(F.col("sim_value").isNotNull() & (F.col("prod_value") != 0)).groupBy("threshold", "kpi").agg(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import atexit
 import tempfile
 import uuid
 
@@ -81,11 +80,10 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder that ``stored_table`` made, if the session still runs."""
-    if spark.sparkContext._jsc is not None:
-        at = spark._jvm.org.apache.hadoop.fs.Path(path)
-        at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(at, True)
+def _remove_at_end(spark: SparkSession, path: str) -> None:
+    """Have the JVM remove a folder that ``stored_table`` made when the program ends, whether or not the session still runs."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(at)
 
 
 def stored_table(df, label: str):
@@ -98,6 +96,8 @@ def stored_table(df, label: str):
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/{label}/{uuid.uuid4().hex}"
-    atexit.register(_remove, spark, path)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    try:
+        df.write.parquet(path)
+    finally:
+        _remove_at_end(spark, path)
+    return spark.read.schema(df.schema).parquet(path)

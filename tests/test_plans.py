@@ -101,6 +101,7 @@ def test_order_reports_read_only_the_delivery_fields_they_use(spark, data_dir):
 def test_distance_checks_join_only_orders_inside_windows(spark, data_dir):
     lines = plan_text(jobs.partial_run_kpis(spark, str(data_dir / "sf0.01")), "simple").splitlines()
     checks = next(i for i, line in enumerate(lines) if "LeftOuter" in line)
-    assert any("LeftSemi" in line and "_wfleet" in line for line in lines[checks:])
+    # Segments don't overlap, so this inner join keeps each order inside some window once.
+    assert any("Join" in line and "Inner" in line and "_wfleet" in line for line in lines[checks:])
     text = plan_text(jobs.approx_window_orders(spark, str(data_dir / "sf0.01")), "simple")
     assert "delivery_outliers" not in text and "working_minutes" not in text

@@ -3,7 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import subprocess
+import sys
+import time
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
@@ -74,3 +80,18 @@ def test_tables_load_reads_declared_schema(spark, data_dir):
     for name in SCHEMAS:
         assert getattr(t, name).count() >= 0
     assert t.fleet_orders.schema.simpleString() == spark.createDataFrame([], SCHEMAS["fleet_orders"]).schema.simpleString()
+
+
+@pytest.mark.parametrize("stop", ["", "spark.stop()"])
+def test_stored_tables_go_when_the_program_ends(tmp_path, stop):
+    program = f"""
+from fleetkpi.session import build_session, stored_table
+spark = build_session("local[1]", shuffle_partitions=1, extra={{"spark.checkpoint.dir": "{tmp_path}"}})
+assert stored_table(spark.range(3), "numbers").count() == 3
+{stop}"""
+    root = str(Path(__file__).resolve().parents[1])
+    subprocess.run([sys.executable, "-c", program], check=True, cwd=root, env={**os.environ, "PYTHONPATH": root})
+    deadline = time.monotonic() + 20  # the JVM ends shortly after the program
+    while any(tmp_path.rglob("*.parquet")) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not any(tmp_path.rglob("*.parquet"))
