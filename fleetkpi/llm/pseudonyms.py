@@ -6,7 +6,7 @@ import datetime as dt
 import hashlib
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +19,8 @@ DIGIT = re.compile(r"\d")
 RUN = re.compile(r"[\dA-Z+(][\dA-Z ()./+-]{5,}")
 START = re.compile(r"(?<![\w.+])(?=[\d+(]|[A-Z]{2}\d{2})")
 GROUP, STEP = re.compile(r"\w+"), re.compile(r"\w+|.")
-CARD = re.compile(r"\d+(?:[ -]\d+)*")
+# Cards are written in one piece, in groups of four or as 4, 6 and 5 digits.
+CARD = re.compile(r"\d{13,19}|\d{4}([ -])(?:\d{4}\1){2}\d{1,4}(?:\1\d{1,3})?|\d{4}([ -])\d{6}\2\d{4,5}")
 FORMS = {kind: re.compile(f"(?:{form})(?!\\w|[.-]\\d)") for kind, form in {
     "date": r"[12]\d{3}-[01]\d-[0-3]\d|[0-3]?\d(?P<mark>[./-])[0-3]?\d(?P=mark)[12]\d{3}",
     "address": r"\d{1,3}(?:\.\d{1,3}){3}",
@@ -196,49 +197,34 @@ class Pseudonymiser:
             at = value[2] if value else STEP.match(text, begin.start()).end()
         return out
 
-    def _numbers(self, text: str, start: int, end: int) -> list[tuple[str, int, int, str]]:
-        """Kind, start, end and pseudonym of the values in one run of number characters.
-
-        Beside other numbers, a pseudonym can by chance be read with them as a
-        longer value. The run is then replaced again until it is read as the
-        original was, so that it can be restored.
-        """
-        first = max(0, start - 1)
-        around = text[first:end + 1]
-        found = self._values(around)
-        if not found:
-            return []
-        gaps = [around[a:b] for a, b in zip([0, *[v[2] for v in found]], [*[v[1] for v in found], len(around)])]
-        new = [around[a:b] for _, a, b in found]
-        while True:
-            new = [self.replace(kind, value) for (kind, _, _), value in zip(found, new)]
-            said, places = gaps[0], []
-            for (kind, _, _), value, gap in zip(found, new, gaps[1:]):
-                places.append((kind, len(said), len(said) + len(value)))
-                said += value + gap
-            if self._values(said) == places:
-                return [(kind, first + a, first + b, value) for (kind, a, b), value in zip(found, new)]
-
-    def document(self, text: str) -> tuple[str, list[dict]]:
-        """The text with all valid values replaced, and the replaced spans in the new text."""
-        found, free = [], 0
-        mails = [m.span() for m in MAIL.finditer(text)] if "@" in text else []
+    def _spans(self, text: str) -> Iterator[tuple[str, int, int]]:
+        """Kinds, starts and ends of all valid values, from left to right."""
+        free, mails = 0, [m.span() for m in MAIL.finditer(text)] if "@" in text else []
         for start, end in [*mails, (len(text), len(text))] if DIGIT.search(text) else mails:
             for run in RUN.finditer(text, free, start):
                 if DIGIT.search(run.group()):
-                    found += self._numbers(text, *run.span())
+                    # One character more on each side shows whether a value ends there.
+                    first = max(0, run.start() - 1)
+                    yield from ((kind, first + a, first + b) for kind, a, b in self._values(text[first:run.end() + 1]))
             if start < end:
-                found.append(("mail", start, end, self.replace("mail", text[start:end])))
+                yield "mail", start, end
             free = end
-        out, spans, at, length = [], [], 0, 0
-        for kind, first, last, new in found:
-            before = text[at:first]
+
+    def document(self, text: str, spans: Iterable[Mapping] | None = None) -> tuple[str, list[dict]]:
+        """The text with all valid values replaced, and the replaced spans in the new text.
+
+        ``spans`` says where the values are, as an earlier call returned it.
+        """
+        known = self._spans(text) if spans is None else [(span["kind"], span["start"], span["end"]) for span in spans]
+        out, places, at, length = [], [], 0, 0
+        for kind, first, last in known:
+            before, new = text[at:first], self.replace(kind, text[first:last])
             start = length + len(before)
             length = start + len(new)
             out += [before, new]
-            spans.append({"start": start, "end": length, "kind": kind})
+            places.append({"start": start, "end": length, "kind": kind})
             at = last
-        return ("".join(out) + text[at:] if out else text), spans
+        return "".join(out) + text[at:], places
 
 
 def pseudonymised(docs: DataFrame, key: bytes, back: bool = False) -> DataFrame:
@@ -247,23 +233,28 @@ def pseudonymised(docs: DataFrame, key: bytes, back: bool = False) -> DataFrame:
     Replaces mail names, phone, card, account and social security numbers,
     network addresses and dates, if their check digits or ranges are valid.
     Under one key equal values get equal pseudonyms in all documents, and
-    different values of one format get different ones; with ``back`` the same
-    key restores the originals. Only where a pseudonym would run together with
-    a number beside it does the value get another one there.
+    different values of one format get different ones, whatever stands beside
+    them. With ``back`` the same key restores the originals: exactly where
+    ``docs`` has the column ``spans`` of the earlier result, else by looking for
+    values anew, which can go wrong where numbers stand side by side.
 
     A null text stays null without spans. Whole texts are read, repeated rows
     get equal results, other columns are not read, and an empty table gives an
     empty result.
     """
+    known = back and "spans" in docs.columns
+
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Pseudonymiser(key, back)
         span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
         for batch in small_batches(batches):
-            done = [(None, []) if text is None else own.document(text) for text in batch.column("text").to_pylist()]
+            places = batch.column("spans").to_pylist() if known else [None] * batch.num_rows
+            done = [(None, []) if text is None else own.document(text, spans)
+                    for text, spans in zip(batch.column("text").to_pylist(), places)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([text for text, _ in done], pa.string()),
                  pa.array([spans for _, spans in done], span), pa.array([len(spans) for _, spans in done], pa.int32())],
                 ["doc_id", "text", "spans", "replaced"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *["spans"] * known)
             .mapInArrow(replace, "doc_id long, text string, spans array<struct<start:int,end:int,kind:string>>, replaced int"))

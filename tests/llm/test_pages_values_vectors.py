@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -85,7 +87,23 @@ def test_values_beside_other_numbers_are_replaced_and_restored():
         for value, kind, before, after in cases:
             text, spans = there.document(before + value + after)
             assert value not in text and spans[0]["kind"] == kind and spans[0]["start"] == len(before), (before, value, after)
-            assert spans[0]["end"] == len(before + value) and back.document(text)[0] == before + value + after
+            assert spans[0]["end"] == len(before + value) and back.document(text, spans)[0] == before + value + after
+
+
+def test_long_lists_of_numbers_keep_the_pseudonyms_that_each_has_alone(spark):
+    # Made-up phone numbers, the last two of them equal.
+    numbers = [f"555-{i // 10_000:03d}-{i % 10_000:04d}" for i in range(10_000)] + ["555-000-0007"]
+    own, text = Pseudonymiser(b"k"), " ".join(numbers)
+    begin = time.monotonic()
+    new, spans = own.document(text)
+    assert time.monotonic() - begin < 20
+    found = new.split(" ")
+    assert len(spans) == len(found) == 10_001 and found[-1] == found[7] and len(set(found)) == 10_000
+    assert all(found[i] == own.document(numbers[i])[0] for i in range(0, 10_000, 100))
+    docs = spark.createDataFrame([(1, text, 0), (1, text, 0), (2, "123-4567 " * 20_000, 0)], "doc_id long, text string, spans int")
+    out = pseudonymised(docs, b"k")
+    assert [r.text for r in pseudonymised(out, b"k", back=True).orderBy("doc_id").collect()] == [text, text, "123-4567 " * 20_000]
+    assert pseudonymised(docs.limit(0), b"k").collect() == []
 
 
 def test_nearest_vectors_against_all_pairs(spark):
