@@ -21,6 +21,7 @@ from fleetkpi.functions.expressions import (
     minutes_plus_seconds,
     waiting_as_reported,
 )
+from fleetkpi.operators.lookup import left_lookup
 from fleetkpi.sources.tables import ALL, Scope
 
 # Number of shuffle keys over which rows with a NULL join key are spread.
@@ -118,10 +119,8 @@ def order_rows(orders: DataFrame, outliers: DataFrame, scope: Scope = ALL, same_
     # Computed from the row rather than a literal, so the optimizer keeps it
     # as a join key instead of folding it into a filter.
     checks = checks.withColumn("_osalt", F.when(F.col("_oid").isNotNull(), F.lit(0).cast("bigint")))
-    cond = (salted["primary_delivery_id"] == checks["_oid"]) & (salted["_salt"] == checks["_osalt"])
-    if same_day:
-        cond = cond & (salted["created_date"] == checks["_odate"])
-    joined = salted.join(checks, cond, "left")
+    on = {"primary_delivery_id": "_oid", "_salt": "_osalt"} | ({"created_date": "_odate"} if same_day else {})
+    joined = left_lookup(salted, checks, on)
     return joined.select(
         *[c for c in rows.columns],
         F.coalesce(F.col("has_outlier"), F.lit(False)).alias("has_outlier"),
