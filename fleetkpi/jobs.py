@@ -20,7 +20,7 @@ from fleetkpi.operators import windows as win
 from fleetkpi.plans import peak_load, reports, store
 from fleetkpi.session import shared_dir
 from fleetkpi.sources.tables import Tables
-from fleetkpi.streaming import live
+from fleetkpi.streaming import corrections, live
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
@@ -298,3 +298,8 @@ def live_run_windows(spark: SparkSession, root: str) -> DataFrame:
     return live.run_live_windows(spark, f"{root.rstrip('/')}/sim_deliveries.parquet", t.fleet_orders,
                                  f"{folder}/table", f"{folder}/checkpoint")
 
+
+def live_corrected_kpis(spark: SparkSession, root: str) -> DataFrame:
+    folder = _work_folder(spark, "live_corrected_kpis")
+    return corrections.run_corrected_kpis(spark, f"{root.rstrip('/')}/fleet_orders.parquet", f"{folder}/table",
+                                          f"{folder}/checkpoint")

@@ -16,7 +16,7 @@ from conftest import assert_same_rows
 from fleetkpi.operators import windows as win
 from fleetkpi.plans import reports, store
 from fleetkpi.sources.tables import SCHEMAS, Tables
-from fleetkpi.streaming import live
+from fleetkpi.streaming import corrections, live
 from handmade import DAY, FLEET, at, handmade_tables
 
 NEXT = DAY + dt.timedelta(days=1)
@@ -95,3 +95,26 @@ assert stored_table(spark.range(3), "numbers").count() == 3
     while any(tmp_path.rglob("*.parquet")) and time.monotonic() < deadline:
         time.sleep(0.2)
     assert not any(tmp_path.rglob("*.parquet"))
+
+
+def test_corrected_orders_replace_their_earlier_versions(spark, tmp_path):
+    source, table, checkpoint = (str(tmp_path / name) for name in ("orders", "table", "checkpoint"))
+    order = lambda id_, fleet, day, time, delay: (id_, fleet, day, at(9, day=day), False, None, (time, delay, 60), [])
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, SCHEMAS["fleet_orders"]).coalesce(1).write.mode("append").parquet(source)
+        return sorted(map(tuple, corrections.run_corrected_kpis(spark, source, table, checkpoint, 1).collect()))
+
+    first = [order(1, FLEET, DAY, 600, 0), order(1, FLEET, DAY, 600, 0), order(2, FLEET, DAY, None, 900), order(3, "fleet-1", DAY, 60, None)]
+    assert arrive(*first) == [(FLEET, DAY, 2, 10, 7.5, 1, 50), ("fleet-1", DAY, 1, 1, None, 1, 0)]
+    # Order 2 gets a delivery time, order 3 moves to another day, and an outdated version of order 1 arrives late.
+    later = [(FLEET, DAY, 2, 15, 7.5, 1, 50), ("fleet-1", NEXT, 1, 2, -1, 1, 0)]
+    assert arrive(order(2, FLEET, DAY, 1200, 900), order(3, "fleet-1", NEXT, 120, -60), order(1, FLEET, DAY, 300, 0)) == later
+    assert arrive(*first) == later
+
+    # A batch that runs again after a failure gives the same sums.
+    changes = spark.createDataFrame([(DAY, FLEET, 60, None, None, 1)], "created_date date, fleet_id string, "
+                                    "actual_delivery_time long, order_delay long, to_vendor_time long, sign int")
+    for _ in range(2):
+        corrections.apply_changes(changes, 1000, table)
+    assert corrections.corrected_kpis(spark, table).where(F.col("fleet_id") == FLEET).first().orders == 3
