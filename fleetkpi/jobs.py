@@ -13,11 +13,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetkpi.operators import distance_limits
 from fleetkpi.operators import production as prod
 from fleetkpi.operators import quality
 from fleetkpi.operators import simulation as sim
 from fleetkpi.operators import windows as win
-from fleetkpi.plans import peak_load, reports, store
+from fleetkpi.plans import confidence, peak_load, reports, store
 from fleetkpi.session import shared_dir
 from fleetkpi.sources.tables import Tables
 from fleetkpi.streaming import corrections, live
@@ -131,6 +132,11 @@ def delivery_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- data quality
 
+def missing_distance_checks(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return distance_limits.missing_distance_checks(t.fleet_orders, t.delivery_outliers)
+
+
 def order_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.order_quality_report(_tables(spark, root).fleet_orders)
 
@@ -200,6 +206,10 @@ def prod_sim_kpi_gaps(spark: SparkSession, root: str) -> DataFrame:
     return reports.prod_sim_kpi_gaps(_tables(spark, root))
 
 
+def kpi_gap_confidence(spark: SparkSession, root: str) -> DataFrame:
+    return confidence.kpi_gap_confidence(_tables(spark, root))
+
+
 def sim_prod_calibration(spark: SparkSession, root: str) -> DataFrame:
     return reports.sim_prod_calibration(_tables(spark, root))
 
