@@ -21,8 +21,9 @@ DEFAULT_MIN_YEAR = 2022
 
 
 def sim_results(t: Tables, completed_only: bool = True, name_like: Optional[str] = None) -> DataFrame:
-    """Statistics rows joined to their run and the run's experiment.
+    """Statistics rows joined to their run and the run's experiment, with the experiment's tag fields.
 
+    Tags are parsed before the join, once per experiment.
     Rows whose run or experiment is missing drop out. The experiment and run
     tables are small next to the statistics, so the planner is free to
     broadcast them once their size is known.
@@ -31,7 +32,8 @@ def sim_results(t: Tables, completed_only: bool = True, name_like: Optional[str]
     runs = t.sim_runs.select(
         F.col("id").alias("_run_id"), "experiment_id", F.col("status_name").alias("run_status"))
     exps = t.sim_experiments.select(
-        F.col("id").alias("_exp_id"), "name", F.col("status_name").alias("experiment_status"), "tags")
+        F.col("id").alias("_exp_id"), "name", F.col("status_name").alias("experiment_status"), "tags",
+        *[value.alias(name) for name, value in tag_fields("tags").items()])
     if completed_only:
         runs = runs.where(F.col("run_status") == F.lit(COMPLETED))
         exps = exps.where(F.col("experiment_status") == F.lit(COMPLETED))
@@ -85,11 +87,10 @@ def experiment_threshold(experiments: DataFrame, prefix: str = THRESHOLD_PREFIX,
 def sim_kpis_seconds(t: Tables) -> DataFrame:
     """Completed runs' KPIs with simulated fleet and date; three durations rescaled minutes -> seconds."""
     r = sim_results(t, completed_only=True)
-    f = tag_fields("tags")
     return r.select(
         "simulation_run_id",
-        f["fleet_id"].alias("fleet_id"),
-        f["experiment_date"].alias("experiment_date"),
+        "fleet_id",
+        "experiment_date",
         "orders_delivered",
         (F.col("avg_delivery_time") * F.lit(60)).alias("avg_delivery_time"),
         (F.col("avg_bag_time") * F.lit(60)).alias("avg_bag_time"),
@@ -109,12 +110,11 @@ def sim_kpis_by_name(t: Tables, name_like: str = DEFAULT_NAME_LIKE) -> DataFrame
 def sim_dashboard_rows(t: Tables, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
     """Completed statistics rows with tag fields, limited to tag years >= ``min_year``."""
     r = sim_results(t, completed_only=True)
-    f = tag_fields("tags")
     return r.select(
         "simulation_run_id",
-        f["fleet_id"].alias("fleet_id"),
-        f["experiment_date"].alias("experiment_date"),
-        f["year"].alias("year"),
+        "fleet_id",
+        "experiment_date",
+        "year",
         *SIM_KPI_COLUMNS,
     ).where(F.col("year") >= F.lit(min_year))
 
@@ -179,9 +179,7 @@ SUMMARY_COLUMNS = (
 def sim_fleet_day_summary(t: Tables) -> DataFrame:
     """Completed simulator results averaged per simulated fleet and date."""
     r = sim_results(t, completed_only=True)
-    f = tag_fields("tags")
-    rows = r.select("simulation_run_id", f["fleet_id"].alias("fleet_id"), f["sim_date"].alias("sim_date"),
-                    *SUMMARY_COLUMNS)
+    rows = r.select("simulation_run_id", "fleet_id", "sim_date", *SUMMARY_COLUMNS)
     rows = rows.where(F.col("fleet_id").isNotNull() & F.col("sim_date").isNotNull())
     return rows.groupBy("fleet_id", "sim_date").agg(
         F.count_distinct("simulation_run_id").alias("runs"),

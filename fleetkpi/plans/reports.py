@@ -282,18 +282,17 @@ def simulated_days_only(t: Tables, sims: DataFrame, fleet_col: str = "_sfleet",
     and joined to the simulations on that key, so other fleet-days can be
     dropped before the unnest and the aggregation without changing a result.
     The list of days, which the calendar bounds, prunes date partitions; the
-    exact pairs come from a semi-join with a stored key table, whose measured
-    size tells the planner whether to broadcast it. With ``outliers`` the
+    exact pairs come from a semi-join. ``sims`` is a stored table, whose measured
+    size tells the planner whether to broadcast the pairs. With ``outliers`` the
     distance checks, which are matched on the order's own day, are cut to the
     simulated days as well.
     """
     keys = (sims.select(F.col(fleet_col).alias("fleet_id"), F.col(day_col).alias("created_date"))
             .where(F.col("fleet_id").isNotNull() & F.col("created_date").isNotNull()).distinct())
-    stored = stored_table(keys, "simulated_days")
-    on_days = F.col("created_date").isin(win.collect_days(stored, "created_date"))
+    on_days = F.col("created_date").isin(win.collect_days(keys, "created_date"))
 
     def keep(df: DataFrame) -> DataFrame:
-        return df.where(on_days).join(stored, list(KEYS), "left_semi")
+        return df.where(on_days).join(keys, list(KEYS), "left_semi")
 
     bundle = replace(t, fleet_orders=keep(t.fleet_orders), working_minutes=keep(t.working_minutes))
     if outliers:
@@ -317,6 +316,7 @@ def prod_vs_sim(t: Tables, scope: Scope = ALL) -> DataFrame:
                                                 "rate_stack")],
     )
     s = s.where(F.col("_sim_day").isNotNull() & scope.fleet_condition("_sfleet") & scope.date_condition("_sim_day"))
+    s = stored_table(s, "simulated")
     p = delivery_kpis(simulated_days_only(t, s), scope)
     joined = p.join(s, (p["fleet_id"] == s["_sfleet"]) & (p["created_date"] == s["_sim_day"]))
     return joined.select(
@@ -365,7 +365,7 @@ def error_dashboard(t: Tables, scope: Scope = ALL, min_year: int = sim.DEFAULT_M
     s = sim.sim_dashboard_rows(t, min_year).select(
         F.col("fleet_id").alias("_sfleet"), sim.parse_day("experiment_date").alias("_sim_day"),
         "simulation_run_id", "experiment_date", *[F.col(c).alias(f"sim_{c}") for c in SIM_KPI_COLUMNS])
-    s = s.where(scope.fleet_condition("_sfleet") & scope.date_condition("_sim_day"))
+    s = stored_table(s.where(scope.fleet_condition("_sfleet") & scope.date_condition("_sim_day")), "simulated")
     p = dashboard_production(simulated_days_only(t, s, outliers=True), scope)
     p = p.select(*KEYS, *[F.col(c).alias(f"prod_{c}") for c in DASHBOARD_PROD])
     joined = p.join(s, (p["fleet_id"] == s["_sfleet"]) & (p["created_date"] == s["_sim_day"]))

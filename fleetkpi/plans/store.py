@@ -65,16 +65,16 @@ def write_current_orders(orders: DataFrame, path: str) -> DataFrame:
     """Store each order once, in its current version, partitioned by day, and return its key figures.
 
     An order's current row has the latest stored day, then the latest creation
-    time, then the longest delivery time; a hash of the row decides between
-    rows that still tie, so the order of storage doesn't matter. A repeated run
+    time, then the longest delivery time; rows that still tie are compared field
+    by field, so the order of storage doesn't matter. A repeated run
     replaces the table. The stored table may itself serve as ``orders``.
     """
     columns = [c for c in orders.columns if c != "stored_rows"]
-    newest = F.struct("created_date", "created_at", F.coalesce("timings.actual_delivery_time", F.lit(-2 ** 63)).alias("time"),
-                      F.xxhash64(*columns).alias("tie"))
-    current = (orders.groupBy("order_id").agg(F.max_by(F.struct(*columns), newest).alias("row"),
-                                              F.count(F.lit(1)).alias("stored_rows")))
-    (current.select("row.*", "stored_rows").repartition("created_date")
+    ranked = F.struct("created_date", "created_at", F.coalesce("timings.actual_delivery_time", F.lit(-2 ** 63)).alias("time"),
+                      F.struct(*columns).alias("row"))
+    current = orders.groupBy("order_id").agg(F.max(ranked).alias("newest"), F.count(F.lit(1)).alias("stored_rows"))
+    # A large day is written by several tasks, and small days aren't scattered over many files.
+    (current.select("newest.row.*", "stored_rows").hint("rebalance", "created_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("created_date").parquet(path))
     return orders.sparkSession.read.parquet(path).select(
         "order_id", "fleet_id", "created_date", "created_at",

@@ -76,8 +76,8 @@ def fleet_day_volume_stream(orders_stream: DataFrame) -> DataFrame:
     return orders_stream.groupBy(*VOLUME_KEYS).agg(
         F.count(F.lit(1)).alias("order_rows"),
         F.count_if(F.coalesce(F.col("is_preorder"), F.lit(False))).alias("preorders"),
-        F.sum(F.size(F.filter("deliveries.delivery_status", lambda status: status == F.lit("completed")))
-              .cast("bigint")).alias("_done_any"),
+        F.sum(F.size(F.filter(F.coalesce("deliveries.delivery_status", F.array().cast("array<string>")),
+                              lambda status: status == F.lit("completed"))).cast("bigint")).alias("_done_any"),
         F.avg(F.col("timings.actual_delivery_time") / F.lit(60)).alias("avg_delivery_time"),
     )
 

@@ -116,6 +116,16 @@ def test_current_orders(spark, tmp_path):
     assert {r.order_id: (r.actual_delivery_time, r.stored_rows) for r in again} == {i: (time, 1) for i, (time, _) in rows.items()}
 
 
+def test_current_order_of_tied_versions_ignores_the_stored_order(spark, tmp_path):
+    # The same order without deliveries, once as NULL and once as an empty array.
+    tied = [(1, FLEET, DAY, at(10), False, None, (5, 0, 0), None), (1, FLEET, DAY, at(10), False, None, (5, 0, 0), [])]
+    kept = []
+    for i, rows in enumerate((tied, tied[::-1])):
+        store.write_current_orders(spark.createDataFrame(rows, SCHEMAS["fleet_orders"]).coalesce(1), str(tmp_path / str(i)))
+        kept.append(spark.read.parquet(str(tmp_path / str(i))).first().deliveries)
+    assert kept[0] == kept[1]
+
+
 def test_hourly_peak_load(spark):
     # Made-up orders of one fleet: 1 is open 10:00-10:30 and, in a later version, until 11:10; 2 opens as 3 closes.
     def order(id_, start, seconds, preorder=False):

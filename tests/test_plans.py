@@ -105,3 +105,12 @@ def test_distance_checks_join_only_orders_inside_windows(spark, data_dir):
     assert any("Join" in line and "Inner" in line and "_wfleet" in line for line in lines[checks:])
     text = plan_text(jobs.approx_window_orders(spark, str(data_dir / "sf0.01")), "simple")
     assert "delivery_outliers" not in text and "working_minutes" not in text
+
+
+def test_tags_are_parsed_below_the_join_and_statistics_read_once(spark, data_dir):
+    root = str(data_dir / "sf0.01")
+    lines = plan_text(jobs.sim_kpis_seconds(spark, root), "simple").splitlines()
+    parsed = [i for i, line in enumerate(lines) if "parsejson" in line.lower()]
+    assert parsed and min(parsed) > max(i for i, line in enumerate(lines) if "Join" in line)
+    # The stored simulator rows serve as the join's side and as the keys of the fleet-days to read.
+    assert "sim_statistics" not in plan_text(jobs.error_dashboard(spark, root), "simple")
