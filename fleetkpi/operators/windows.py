@@ -34,6 +34,32 @@ def sim_day_filter(df: DataFrame, sim_date: Optional[DateLike], col: str = "crea
     return df.where(F.col(col) == F.lit(as_date(sim_date)))
 
 
+# One row per stored delivery, with what reports on replays need of it and its order.
+DELIVERY_COLUMNS = {"delivery_id": "BIGINT", "order_id": "BIGINT", "fleet_id": "STRING", "delivery_created_at": "TIMESTAMP",
+                    "order_created_at": "TIMESTAMP", "delivery_status": "STRING", "is_preorder": "BOOLEAN",
+                    "actual_delivery_time": "BIGINT", "created_date": "DATE"}
+
+
+# Where those that belong to the delivery are found in it.
+DELIVERY_FIELDS = {"delivery_id": "id", "delivery_created_at": "created_at", "delivery_status": "delivery_status"}
+
+
+def replayable_deliveries(orders: DataFrame, columns: Sequence[str] = tuple(DELIVERY_COLUMNS)) -> DataFrame:
+    """``columns`` of the deliveries unnested from orders; copies of orders repeat theirs, deliveries without an id drop out."""
+    fields = {name: path for name, path in DELIVERY_FIELDS.items() if name in columns}
+    rows = orders.select("order_id", "fleet_id", F.col("created_at").alias("order_created_at"), "is_preorder",
+                         F.col("timings.actual_delivery_time").alias("actual_delivery_time"), "created_date",
+                         explode_fields("deliveries", fields).alias("d"))
+    return rows.select("*", "d.*").where(F.col("delivery_id").isNotNull()).select(*columns)
+
+
+def deliveries_of(t: Tables, order_days: Scope, *columns: str) -> DataFrame:
+    """``columns`` of the deliveries of some order days, from the index if the tables have one."""
+    if t.delivery_index is not None:
+        return order_days.days(t.delivery_index).select(*columns)
+    return replayable_deliveries(order_days.days(t.fleet_orders), columns)
+
+
 def run_windows(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scope = Scope(),
                 by_sim_day: bool = False) -> DataFrame:
     """First and last creation time of the production deliveries each run replayed, per fleet.
@@ -48,9 +74,7 @@ def run_windows(t: Tables, sim_date: Optional[DateLike] = None, order_days: Scop
     keys = ["sim_date"] * by_sim_day + ["simulation_run_id", "fleet_id"]
     sims = sim_day_filter(t.sim_deliveries, sim_date).select(
         F.col("created_date").alias("sim_date"), "simulation_run_id", "delivery_id")
-    deliveries = order_days.days(t.fleet_orders).select(
-        "fleet_id", explode_fields("deliveries", {"id": "id", "created_at": "created_at"}).alias("d")
-    ).select("fleet_id", F.col("d.id").alias("_did"), F.col("d.created_at").alias("_dts"))
+    deliveries = deliveries_of(t, order_days, "fleet_id", "delivery_id", "delivery_created_at").toDF("fleet_id", "_did", "_dts")
     matched = sims.join(deliveries, sims["delivery_id"] == deliveries["_did"])
     windows = matched.groupBy(*keys).agg(F.min("_dts").alias("start_ts"), F.max("_dts").alias("end_ts"))
     return windows.select(*keys, "start_ts", "end_ts", utc_date("start_ts").alias("ord_date"))

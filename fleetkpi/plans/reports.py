@@ -14,7 +14,7 @@ from typing import Optional, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetkpi.functions.expressions import (MICROS_PER_HOUR, correlation, explode_fields, minutes_plus_seconds, safe_div,
+from fleetkpi.functions.expressions import (MICROS_PER_HOUR, correlation, minutes_plus_seconds, safe_div,
                                             utc_date)
 from fleetkpi.operators import production as prod
 from fleetkpi.operators import segments as seg
@@ -576,14 +576,15 @@ def replay_time_errors(t: Tables) -> DataFrame:
     Pairs each completed delivery of an order that is not a pre-order with the
     simulator's completions of it; exact copies of completions count once.
     """
-    d = t.fleet_orders.where(F.col("is_preorder").eqNullSafe(F.lit(False))).select(
-        "fleet_id", "created_at", F.col("timings.actual_delivery_time").alias("real"),
-        explode_fields("deliveries", {"id": "id", "status": "delivery_status"}).alias("d"))
-    d = d.where((F.col("d.status") == "completed") & F.col("real").isNotNull())
+    columns = ("delivery_id", "fleet_id", "order_created_at", "actual_delivery_time", "is_preorder", "delivery_status")
+    real = win.deliveries_of(t, ALL, *columns).where(
+        F.col("is_preorder").eqNullSafe(F.lit(False)) & (F.col("delivery_status") == "completed")
+        & F.col("actual_delivery_time").isNotNull()).select(
+        F.col("delivery_id").alias("_did"), "fleet_id", "order_created_at", F.col("actual_delivery_time").cast("double").alias("real"))
     done = t.sim_completions.where(F.col("completed_at").isNotNull()).distinct()
-    simulated = (F.unix_micros("completed_at") - F.unix_micros("created_at")) / F.lit(1e6)
-    pairs = d.join(done.select("simulation_run_id", "delivery_id", "completed_at"), F.col("d.id") == F.col("delivery_id")) \
-        .select("simulation_run_id", "fleet_id", F.col("real").cast("double").alias("real"), simulated.alias("simulated"))
+    simulated = (F.unix_micros("completed_at") - F.unix_micros("order_created_at")) / F.lit(1e6)
+    pairs = real.join(done, F.col("_did") == F.col("delivery_id")).select(
+        "simulation_run_id", "fleet_id", "real", simulated.alias("simulated"))
     error = F.col("simulated") - F.col("real")
     return pairs.groupBy("simulation_run_id", "fleet_id").agg(
         F.count(F.lit(1)).alias("deliveries"), F.avg(error).alias("mean_error_s"),
@@ -692,7 +693,7 @@ def completion_rate(t: Tables, sim_date: Optional[DateLike] = None, order_days:
     ends = win.sim_day_filter(t.sim_run_ends, sim_date).groupBy(F.col("simulation_run_id").alias("_erun")).agg(
         F.max("ended_at").alias("ended_at"))
     sims = sims.join(ends, sims["simulation_run_id"] == ends["_erun"], "left")
-    deliveries = order_days.days(t.fleet_orders).select("order_id", F.explode("deliveries.id").alias("_did"))
+    deliveries = win.deliveries_of(t, order_days, "order_id", "delivery_id").toDF("order_id", "_did")
     in_time = F.coalesce(F.col("completed_at") <= F.col("ended_at"), F.lit(False))
     per_order = sims.join(deliveries, sims["delivery_id"] == deliveries["_did"]).groupBy("simulation_run_id", "order_id").agg(
         F.min(in_time).alias("_completed"), F.max("ended_at").alias("ended_at"))

@@ -61,6 +61,8 @@ class Tables:
     sim_deliveries: Optional[DataFrame] = None
     sim_completions: Optional[DataFrame] = None
     sim_run_ends: Optional[DataFrame] = None
+    # Deliveries by id (see fleetkpi.plans.delivery_index); without it they are unnested from the orders.
+    delivery_index: Optional[DataFrame] = None
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, layout: str = "{root}/{name}.parquet",
