@@ -31,14 +31,14 @@ END_ID = 1
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
-def merge_ranks(tokenizer_path: str) -> dict[bytes, int]:
-    """The vocabulary of a byte-level tokenizer file as bytes, without its special tokens."""
+def vocabulary(tokenizer_path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of a byte-level tokenizer file: those of its pieces as bytes, and those of its special tokens as texts."""
     tokenizer = json.loads(Tokenizer.from_file(tokenizer_path).to_str())
-    special = {token["content"] for token in tokenizer["added_tokens"]}
+    special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
     hidden = [byte for byte in range(256) if byte not in VISIBLE]
     byte = {chr(b): b for b in VISIBLE} | {chr(256 + i): b for i, b in enumerate(hidden)}
     return {bytes(map(byte.__getitem__, token)): number for token, number in tokenizer["model"]["vocab"].items()
-            if token not in special}
+            if token not in special}, special
 
 
 class ChunkEncoder:
@@ -48,17 +48,26 @@ class ChunkEncoder:
     to the faster of two equal encoders of such vocabularies.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
+        longest_first = sorted(map(re.escape, special), key=len, reverse=True)
+        self.special = re.compile(f"({'|'.join(longest_first)})") if special else None
+        self.special_ids = {text: array("I", [number]).tobytes() for text, number in special.items()}
         self.merge = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.known: dict[str, bytes] = {}
+        self.known = dict(self.special_ids)
+
+    def chunks(self, text: str) -> list[str]:
+        """The text cut into chunks; a special token is one wherever it is written, and each side of it is cut on its own."""
+        if not self.special or not self.special.search(text):
+            return CHUNKS.findall(text)
+        return [chunk for part in self.special.split(text) for chunk in ([part] if part in self.special_ids else CHUNKS.findall(part))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
         out = []
         for text in texts:
-            chunks = CHUNKS.findall(text)
+            chunks = self.chunks(text)
             if len(self.known) > REMEMBERED:
-                self.known = {}
+                self.known = dict(self.special_ids)
             for chunk in set(chunks).difference(self.known):
                 self.known[chunk] = array("I", self.merge(chunk)).tobytes()
             out.append(b"".join(map(self.known.__getitem__, chunks)))
@@ -78,10 +87,10 @@ def pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, tail: int =
     long texts are cut into as many pieces as they need. Rows that repeat an id
     are cut one by one.
     """
-    ranks = merge_ranks(tokenizer_path)
+    ranks, special = vocabulary(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(ranks)
+        encoder = ChunkEncoder(ranks, special)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in small_batches(batches, most_bytes=2_000_000):
             out: list[list] = [[], [], [], [], []]

@@ -73,12 +73,12 @@ def test_mix_takes_whole_epochs_then_a_prefix(spark):
 def test_pieces_rebuild_the_tokenizer_output_and_fill_sequences(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng = random.Random(2)
-    texts = ["a  b \n\n c　d  ", "  x\x1c y\x85z", "it's  <|endoftext|> ok\r\n\r\n", "", None, "   ", "\n", "ñ  123 456,789!!\t\tx"]
+    texts = ["a  b \n\n c　d  ", "  x\x1c y\x85z", "it's  <|endoftext|> ok\r\n\r\n", "", None, "   ", "\n", "ñ  123 456,789!!\t\tx",
+             "<|endoftext|><|endoftext|>a<|endoftext|", " x <|endoftext|>\n\n y"]
     texts += [" ".join(rng.choice(["one", "Two", "drei,", "quatre.\n", "5"]) for _ in range(rng.randrange(1, 900))) for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)) + [(5, "   ")], "doc_id long, text string").repartition(3)
     rows = packed(pieces(docs, path, 256, 64).withColumn("piece", F.lit("clash")), 256, rows_per_rank_group=20).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     own, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         assert len(r.ids) == 4 * r.length and r.piece == "clash"
