@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetkpi.llm.common import small_batches
-from fleetkpi.llm.labelled_pages import PAGES
+from fleetkpi.llm.labelled_pages import labelled_pages
 
 HIDDEN = "script|style|template|noscript|textarea|select|iframe|svg|title"
 MARKUP = re.compile(
@@ -28,26 +28,54 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 # Elements that end where another of their kind, or a block, begins.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
+SECTIONS = {"article", "main", "section"}
 SCOPES = {"ul", "ol", "dl", "table", "body", "article", "section", "div"}
 
 
+# Letters by which names are told apart: "comments" and "commentlist" are the same.
+STEM = 6
+
+
 class Page:
-    """Element tree of a page with its text blocks as leaves, in page order; parents come before children."""
+    """Element tree of a page with its pieces of text as leaves, in page order; parents come before children.
+
+    ``blocks`` lists the pieces of each text block with their leaves. An inline
+    element with a class, id or role has a node and pieces of its own, so an
+    advert inside a paragraph can be told from the rest of it. White space
+    between pieces belongs to no leaf. ``tied`` holds the nodes that share
+    their parent's fate: leaves, and elements that are alone in their parent.
+    """
 
     def __init__(self, source: str):
-        self.parents, self.kinds, self.blocks, self.marked = [-1], [()], {}, [False]
-        open_tags, open_nodes, text, linked = ["page"], [0], [], [0, 0]
+        self.parents, self.kinds, self.marked = [-1], [()], [False]
+        self.blocks, self.tied = [], set()
+        open_tags, open_nodes, text, block, linked = ["page"], [0], [], [], [0, 0, 0]
 
-        def end_block() -> None:
-            joined = " ".join("".join(text).split())
-            if joined:
-                self.blocks[len(self.parents)] = joined
-                self.parents.append(open_nodes[-1])
-                self.marked.append(self.marked[open_nodes[-1]])
-                share = linked[1] / max(1, linked[0])
-                self.kinds.append((f"linked {math.ceil(2 * min(1, share))}",))
+        def add_node(kinds: tuple[str, ...], mark: bool | None = None) -> int:
+            self.parents.append(open_nodes[-1])
+            self.kinds.append(kinds)
+            self.marked.append(self.marked[open_nodes[-1]] if mark is None else mark)
+            return len(self.parents) - 1
+
+        def end_piece() -> None:
+            piece = "".join(text)
+            if piece:
+                block.append((None if piece.isspace() else add_node(()), piece))
             text.clear()
-            linked[:] = [0, 0]
+
+        def end_block() -> None:
+            end_piece()
+            own = [leaf for leaf, _ in block if leaf]
+            if own:
+                words = "".join(piece for _, piece in block).split()
+                share = math.ceil(2 * min(1, linked[1] / max(1, linked[0])))
+                look = ("row of links" if share == 2 and linked[2] > 1 else f"linked {share}", *["long"] * (len(words) > 7))
+                for leaf in own:
+                    self.kinds[leaf] = look
+                self.tied.update(own)
+                self.blocks.append(block.copy())
+            block.clear()
+            linked[:] = [0, 0, 0]
 
         def add(piece: str) -> None:
             if piece:
@@ -57,83 +85,116 @@ class Page:
                 linked[0] += size
                 linked[1] += size * in_link
 
+        def close(depth: int) -> None:
+            del open_tags[depth:], open_nodes[depth:]
+
         at = in_link = 0
         for found in MARKUP.finditer(source):
             add(source[at:found.start()])
             at = found.end()
             tag = (found["tag"] or "").lower()
-            if not tag:
+            if not tag or tag == "wbr":
                 continue
+            if tag == "br":
+                text.append(" ")
+                continue
+            # Inline elements still open here; they end with the block that holds them.
+            outer = len(open_tags)
+            while open_tags[outer - 1] in INLINE:
+                outer -= 1
             if tag in INLINE:
                 if tag == "a":
                     in_link = int(not found["close"])
-                continue
-            if tag == "br":
-                text.append(" ")
+                    linked[2] += in_link
+                if not found["close"]:
+                    names, mark = self.names(found["rest"])
+                    if names or mark is not None:
+                        end_piece()
+                        open_nodes.append(add_node(names, mark))
+                    else:
+                        open_nodes.append(open_nodes[-1])
+                    open_tags.append(tag)
+                elif tag in open_tags[outer:]:
+                    depth = len(open_tags) - 1 - open_tags[::-1].index(tag)
+                    if open_nodes[depth - 1] != open_nodes[-1]:
+                        end_piece()
+                    close(depth)
                 continue
             end_block()
             in_link = 0
             if found["close"]:
                 if tag in open_tags:
-                    while open_tags.pop() != tag:
-                        open_nodes.pop()
-                    open_nodes.pop()
-                    if not open_tags:
-                        open_tags, open_nodes = ["page"], [0]
+                    close(max(1, len(open_tags) - 1 - open_tags[::-1].index(tag)))
                 continue
             if tag in EMPTY:
                 continue
-            if open_tags[-1] == "p":
-                open_tags.pop()
-                open_nodes.pop()
+            if open_tags[outer - 1] == "p":
+                close(outer - 1)
             for depth in range(len(open_tags) - 1, 0, -1):
                 if open_tags[depth] in CLOSED_BY.get(tag, ()):
-                    del open_tags[depth:], open_nodes[depth:]
+                    close(depth)
                     break
                 if open_tags[depth] in SCOPES:
                     break
             names, mark = self.names(found["rest"])
-            self.parents.append(open_nodes[-1])
-            self.kinds.append(names if tag == "div" else (f"<{tag}>", *names))
-            self.marked.append(self.marked[open_nodes[-1]] if mark is None else mark)
+            # The header of an article belongs to it; that of a page is furniture.
+            plain = tag == "div" or tag == "header" and not SECTIONS.isdisjoint(open_tags)
+            open_nodes.append(add_node(names if plain else (f"<{tag}>", *names), mark))
             open_tags.append(tag)
-            open_nodes.append(len(self.parents) - 1)
         add(source[at:])
         end_block()
+        children = Counter(self.parents)
+        self.tied.update(node for node, parent in enumerate(self.parents) if children[parent] == 1)
 
     @staticmethod
     @lru_cache(10_000)
     def names(attributes: str) -> tuple[tuple[str, ...], bool | None]:
-        """Words of an element's class, id and role, without a plural s, and its mark as main text, if it has one."""
+        """Beginnings of the words in an element's class, id and role, and its mark as main text, if it has one."""
         found = NAMES.findall(attributes)
         words = {word for name, value in found if name.lower() != "data-main"
                  for word in re.findall(r"[a-z]+", value.lower())}
         mark = next((value.strip("\"'") != "no" for name, value in found if name.lower() == "data-main"), None)
-        return tuple(sorted({word.rstrip("s") for word in words})), mark
+        return tuple(sorted({word[:STEM].rstrip("s") for word in words})), mark
 
 
 class ContentModel:
-    """Tree-structured model: each node is main text or not, given its own features and its parent's state."""
-
-    def __init__(self, pages: Sequence[str] = tuple(PAGES), prior: float = 0.5, rare: float = 0.05):
-        seen = (Counter(), Counter())
-        links, total = Counter(), [0, 0]
-        for page in map(Page, pages):
-            for node, (parent, kinds, state) in enumerate(zip(page.parents, page.kinds, page.marked)):
-                total[state] += 1
-                seen[state].update(kinds)
+    """Tree-structured model: each node is main text or not, given its own features and its parent's state.
+
+    An element counts as main text if any text in it does. How states follow
+    each other down the tree is counted in the labelled pages. The weight of each feature is then raised or lowered until the
+    marginals of those pages agree with their labels; ``decay`` keeps features
+    seen once from weighing as much as common ones.
+    """
+
+    def __init__(self, pages: Sequence[str], prior: float = 0.5, passes: int = 150, rate: float = 1.0,
+                 decay: float = 0.02):
+        trees, links = [Page(page) for page in pages], Counter()
+        for page in trees:
+            for node in range(len(page.parents) - 1, 0, -1):
+                page.marked[page.parents[node]] |= page.marked[node]
+            for node, (parent, state) in enumerate(zip(page.parents, page.marked)):
                 if node:
-                    links[node in page.blocks, page.marked[parent], state] += 1
-        self.odds = {kind: (seen[1][kind] + rare) / (seen[0][kind] + rare) * total[0] / total[1]
-                     for kind in seen[0] | seen[1]}
-        # Text follows the element that holds it more closely than elements follow each other.
+                    links[node in page.tied, page.marked[parent], state] += 1
+        # Tied nodes follow their parents more closely than others do.
         self.links = [[[(links[leaf, a, b] + prior) / (links[leaf, a, 0] + links[leaf, a, 1] + 2 * prior) for b in (0, 1)]
                        for a in (0, 1)] for leaf in (0, 1)]
+        weights, size = Counter(), Counter()
+        self.odds: dict[str, float] = {}
+        for _ in range(passes):
+            slope = Counter({kind: -decay * weight for kind, weight in weights.items()})
+            for page in trees:
+                for kinds, state, odds in zip(page.kinds, page.marked, self.marginals(page)):
+                    for kind in kinds:
+                        slope[kind] += state - odds / (1 + odds)
+            for kind, step in slope.items():
+                size[kind] += step * step
+                weights[kind] += rate * step / math.sqrt(size[kind] + 1e-9)
+            self.odds = {kind: math.exp(weight) for kind, weight in weights.items()}
 
     def marginals(self, page: Page) -> list[float]:
         """Odds that each node is main text, by one sum-product pass up the tree and one down."""
         bounded = lambda value: min(1e60, max(1e-60, value))
-        links = [self.links[node in page.blocks] for node in range(len(page.parents))]
+        links = [self.links[node in page.tied] for node in range(len(page.parents))]
         belief = [bounded(math.prod([self.odds.get(kind, 1.0) for kind in kinds])) for kinds in page.kinds]
         upward = [1.0] * len(belief)
         for node in range(len(belief) - 1, 0, -1):
@@ -149,7 +210,15 @@ class ContentModel:
         """Blocks of main text in page order, one a line."""
         page = Page(source)
         odds = self.marginals(page)
-        return "\n".join(block for node, block in page.blocks.items() if odds[node] > 1)
+        kept = (" ".join("".join(piece for leaf, piece in block if leaf is None or odds[leaf] > 1).split())
+                for block in page.blocks)
+        return "\n".join(filter(None, kept))
+
+
+@lru_cache(1)
+def trained_model() -> ContentModel:
+    """The model of the labelled pages; training takes a few seconds."""
+    return ContentModel(labelled_pages())
 
 
 def main_text(pages: DataFrame, model: ContentModel | None = None) -> DataFrame:
@@ -161,7 +230,7 @@ def main_text(pages: DataFrame, model: ContentModel | None = None) -> DataFrame:
     empty text. Repeated rows give repeated results, other columns are not
     read, and an empty table gives an empty result.
     """
-    model = model or ContentModel()
+    model = model or trained_model()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "html"):

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+import re
 import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from fleetkpi.llm.html_text import ContentModel, main_text
+from fleetkpi.llm.html_text import Page, main_text, trained_model
 from fleetkpi.llm.nearest import best_in_block, learn_rotation, nearest
 from fleetkpi.llm.pseudonyms import Permutation, Pseudonymiser, luhn_digit, pseudonymised
 
@@ -20,7 +24,7 @@ PAGE = """<!doctype html><html><head><title>Site</title><style>p{}</style><scrip
 
 
 def test_main_text_of_a_page():
-    text = ContentModel().text(PAGE)
+    text = trained_model().text(PAGE)
     assert text == "Fish & chips\nFirst line goes on here\nSecond <b> paragraph with a link.\nitem one\nitem two"
 
 
@@ -37,10 +41,64 @@ def test_main_text_in_other_layouts():
         '<div class="menu">no</div><div class="post-content"><h2>yes</h2><p>yes</p></div><div class="related-posts"><p>no</p></div>',
     ]
     for layout in layouts:
-        text = ContentModel().text(f"<html><body>{layout}</body></html>")
+        text = trained_model().text(f"<html><body>{layout}</body></html>")
         assert text.split("\n") == ["yes"] * layout.count("yes"), layout
 
 
+# Made-up articles and furniture, in words and frames that the labelled pages don't have.
+STORY = "<h2>yes the ferry is back</h2><p>yes it had been gone since March.</p><p>yes it takes ten cars.</p>"
+
+
+@pytest.mark.parametrize("layout", [
+    f'<section>{STORY}</section><section id="comments"><p>no at last.</p></section>',
+    f'<section>{STORY}</section><section class="comments-area"><h2>no comments</h2><p>no at last.</p></section><footer>no imprint</footer>',
+    f'{STORY}<div id="disqus_thread"><p>no I saw it too.</p></div>',
+    f'<article>{STORY}</article><div id="respond"><h3>no reply</h3><p>no mail will be shown.</p></div>',
+    f'<div class="post">{STORY}</div><ol class="commentlist"><li><p>no I was there.</p></li><li><p>no me too.</p></li></ol>',
+    f'<dialog open><p>no we use cookies on this site.</p></dialog><article>{STORY}</article>',
+    f'<main>{STORY}</main><div class="consent-box"><p>no your privacy matters to us.</p><button>no ok</button></div>',
+    f'<div class="signup-box"><p>no get our letter every week.</p></div><article>{STORY}</article>',
+    f'<article>{STORY}<div class="promo"><p>no buy our new book today.</p></div><p>yes it ended well.</p></article>',
+    f'<article>{STORY}<p>yes before <span class="advert">no buy this</span></p><ins class="adsbygoogle">no cheap tar</ins><p>yes after.</p></article>',
+    f'<table><tr><td><a href="/">no home</a><br><a href="/n">no news</a></td><td>{STORY}</td></tr></table>',
+    f'<table><tr><td class="x">{STORY}</td><td><a href="/1">no buoys</a> <a href="/2">no ropes</a></td></tr></table>',
+    f'<article>{STORY}</article><ul class="teasers"><li><a href="/1">no storm hits coast</a></li><li><a href="/2">no tar runs out</a></li></ul>',
+    f'<article>{STORY}<ul><li><a href="/1">yes the first report</a></li><li><a href="/2">yes the second</a></li></ul><p>yes both are free.</p></article>',
+    f'<article>{STORY}<table><tr><td><a href="/p">yes north quay</a></td><td>yes six</td></tr></table></article>',
+    f'<article>{STORY}<p>yes <em class="strong">yes loud</em> and <span class="name">yes Ann</span> too.</p></article>',
+    "<ul><li>yes flour and water</li><li>yes a little salt</li><li>yes some yeast</li></ul>",
+    "yes bare text", '<p><a href="/x">yes a link alone</a></p>',
+])
+def test_layouts_that_training_never_saw(layout):
+    text = trained_model().text(f"<html><body>{layout}</body></html>")
+    assert re.findall(r"\b(?:yes|no)\b", text) == ["yes"] * len(re.findall(r"\byes\b", layout))
+
+
+def test_inline_elements_stay_in_their_line():
+    text = trained_model().text('<article><h1>Ice</h1><p>One <b class="x">two</b>, <i id="y">th</i>ree <b>four<p>Five</article>')
+    assert text == "Ice\nOne two, three four\nFive"
+
+
+def test_marginals_match_enumeration_of_all_states():
+    model = trained_model()
+    page = Page('<body><nav><a href="/">Home</a></nav><div class="post"><h1>Tar</h1><p>It is black.</p></div><p>End</p></body>')
+    size = len(page.parents)
+    total, on = 0.0, [0.0] * size
+    for states in itertools.product((0, 1), repeat=size):
+        weight = math.prod(model.odds.get(kind, 1.0) for node in range(size) if states[node] for kind in page.kinds[node])
+        weight *= math.prod(model.links[node in page.tied][states[page.parents[node]]][states[node]] for node in range(1, size))
+        total += weight
+        on = [held + weight * state for held, state in zip(on, states)]
+    assert [odds / (1 + odds) for odds in model.marginals(page)] == pytest.approx([held / total for held in on])
+
+
+def test_repeated_pages_and_an_empty_table(spark):
+    pages = spark.createDataFrame([(1, "u", PAGE, 0)] * 2, "page_id long, url string, html string, n_chars int")
+    first, second = main_text(pages).collect()
+    assert first == second and first.n_chars == len(first.text) > 0
+    assert main_text(pages.limit(0)).collect() == []
+
+
 def test_broken_and_empty_pages(spark):
     rows = [(1, None, None, 1), (2, "u", "", 1), (3, "u", PAGE[:PAGE.index("goes")], 1), (4, "u", "<article><p>Half <a href='/x", 1),
             (5, "u", "</div></p><<<>", 1), (6, "u", "<article>" + "<div>" * 50 + "deep" + "<div>" * 3000, 1)]
