@@ -126,9 +126,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 1500, mos
     """Fit on labelled documents: at most so many of each label, chosen by a hash of their ids.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (1 or 0); rows with a null in
-    either don't count. Without toxic examples every score stays near 0.
+    either, and those of documents that aren't in ``docs``, don't count. Without toxic examples every score stays near 0.
     """
     known = labels.select(F.col("doc_id").alias("known_id"), F.col("toxic").cast("int").alias("toxic")).dropna()
+    known = known.join(docs.select(F.col("doc_id").alias("known_id")), "known_id", "left_semi")
     some = lambda label, most: known.filter(F.col("toxic") == label).orderBy(F.xxhash64("known_id")).limit(most)
     chosen = some(1, most_toxic).unionByName(some(0, most_harmless))
     rows = (docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("known_id"))

@@ -72,6 +72,17 @@ def test_toxicity_on_held_out_documents_and_misspellings(spark, labelled):
     assert min(scores[1], scores[2]) > 10 * max(scores[3], scores[4], scores[5]) and max(scores[4], scores[5]) < 0.5
 
 
+def test_toxicity_learns_from_the_labels_of_the_given_documents(spark):
+    # Made-up texts; most labels belong to documents that aren't given.
+    docs = spark.createDataFrame([(i, "you vile toad" if i % 2 else "a calm day", "clash") for i in range(60)] * 2,
+                                 "doc_id long, text string, score string")
+    labels = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"))
+    model = fit_toxicity(docs, labels, most_toxic=30, most_harmless=30)
+    rows = toxicity(docs, model).collect()
+    assert len(rows) == 120 and all(r.predicted == r.doc_id % 2 for r in rows)
+    assert toxicity(docs.limit(0), model).collect() == []
+
+
 @pytest.mark.parametrize("block, shard", [(1_000_000, 4_000_000), (12, 5)])
 def test_language_scores_match_plain_counts(spark, monkeypatch, block, shard):
     monkeypatch.setattr(language_model, "BLOCK_TOKENS", block)
