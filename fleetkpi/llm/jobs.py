@@ -23,8 +23,9 @@ from fleetkpi.llm.simhash import near_duplicates
 from fleetkpi.llm.toxicity import fit_toxicity, toxicity
 
 SEQUENCE_TOKENS = 2048
-# Relative weights of the training mix; sources share their language's part equally.
-MIX_WEIGHTS = {"domain": {"long": 0.3, "short": 0.7}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
+# Relative weights of the training mix; sources share their language's part equally. All languages that aren't listed,
+# and documents without one, share the part of "other".
+MIX_WEIGHTS = {"lang": {"en": 0.54, "de": 0.15, "fr": 0.15, "es": 0.15, "other": 0.01}}
 # Setting that holds the secret key of the pseudonyms; without it every run links only its own documents.
 PSEUDONYM_KEY = "spark.fleetkpi.pseudonymKey"
 
@@ -43,15 +44,14 @@ def id_remainder(of: int = 5) -> Column:
 
 
 def mix(docs: DataFrame) -> DataFrame:
-    """The training mix: long and short documents, then languages, then sources, in the tokens they had together."""
-    form = F.when(F.length("text") >= 8000, "long").otherwise("short")
-    return mixed(docs, {"domain": form, "lang": F.col("lang"), "source": F.col("source")}, MIX_WEIGHTS)
+    """The training mix: languages, then sources, in the tokens they had together."""
+    language = F.when(F.col("lang").isin(list(MIX_WEIGHTS["lang"])), F.col("lang")).otherwise("other")
+    return mixed(docs, {"lang": language, "source": F.col("source")}, MIX_WEIGHTS)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Documents chosen for the training mix, one row each time that a document is taken."""
-    return mix(table(spark, root, "documents")).select(F.col("row.doc_id").alias("doc_id"), "domain", "lang", "source",
-                                                       "epoch")
+    return mix(table(spark, root, "documents")).select(F.col("row.doc_id").alias("doc_id"), "lang", "source", "epoch")
 
 
 def page_text(spark: SparkSession, root: str) -> DataFrame:

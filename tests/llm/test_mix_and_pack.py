@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fleetkpi.llm import jobs
 from fleetkpi.llm.mixing import leaf_budgets, mixed
 from fleetkpi.llm.packing import packed, packing_patterns, pieces, slots
 
@@ -70,6 +71,15 @@ def test_mix_takes_whole_epochs_then_a_prefix(spark):
     assert mixed(docs.limit(0), {"kind": F.col("kind")}, {}).count() == 0
 
 
+def test_unlisted_languages_share_a_small_part(spark):
+    languages = ["en", "de", "fr", "es", None, "xx", "yy"]
+    docs = spark.createDataFrame([(i, "one two three four", languages[i % 7], f"s{i % 3}") for i in range(2100)],
+                                 "doc_id long, text string, lang string, source string")
+    taken = {r.lang: r["count"] for r in jobs.mix(docs).groupBy("lang").count().collect()}
+    assert set(taken) == {"en", "de", "fr", "es", "other"}
+    assert 21 <= taken["other"] <= 60 and taken["en"] > 1000
+
+
 def test_pieces_rebuild_the_tokenizer_output_and_fill_sequences(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng = random.Random(2)
