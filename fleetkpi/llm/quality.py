@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetkpi.llm.common import small_batches, text_bytes, text_hash, without_rows
 
 BUCKETS = 4096
+FIRST_WORD = 2600  # words are hashed into the buckets from here on
 # Bytes by the part they play: letters by case, digits, white space, and each mark for itself.
 SHAPE = np.arange(256, dtype=np.uint32)
 SHAPE[ord("a"):ord("z") + 1] = SHAPE[128:] = ord("a")
@@ -21,7 +24,7 @@ SHAPE[9:14] = ord(" ")
 
 
 def features(text: bytes) -> np.ndarray:
-    """Hashed features of a text: shapes of its characters, repetition of its words, and its length.
+    """Hashed features of a text: its words, shapes of its characters, repetition of its words, and its length.
 
     Square roots of shares, so that long and short texts compare.
     """
@@ -34,7 +37,11 @@ def features(text: bytes) -> np.ndarray:
     words = text.split()
     if words:
         again = sum(map(bytes.__eq__, words, words[1:])) / len(words)
-        fresh = len(set(words)) / len(words)
+        counts = Counter(words)
+        fresh = len(counts) / len(words)
+        hashed = np.fromiter(map(zlib.crc32, map(bytes.lower, counts)), np.int64, len(counts)) % (BUCKETS - FIRST_WORD)
+        share = np.bincount(hashed, np.fromiter(counts.values(), float, len(counts)), BUCKETS - FIRST_WORD) / len(words)
+        out[FIRST_WORD:] = np.sqrt(share)
         size = min(24, int(np.log2(len(words)) * 1.5))
         out[2048] = np.sqrt(again)
         # New words get rarer with length, so their share is read against texts of the same size.

@@ -59,6 +59,18 @@ def test_quality_learns_from_the_ratings_of_the_given_documents(spark):
     assert accepted(docs, unrated).count() == 40 and graded(docs, unrated).filter("chance is null").count() == 40
 
 
+def test_quality_tells_words_apart(spark):
+    # Made-up texts that differ in their words alone, not in their form.
+    rng = np.random.default_rng(5)
+    names = {0: ["casino", "lottery", "voucher", "jackpot"], 1: ["theorem", "lecture", "chapter", "grammar"]}
+    rows = [(i, " ".join(rng.choice([*names[i % 2], "another", "subject"], 12)), i % 2) for i in range(800)]
+    docs = spark.createDataFrame(rows + [(900, "theorem " * 300_000, 1)], "doc_id long, text string, grade int")
+    model = fit_quality(docs.filter("doc_id < 600"), docs.select("doc_id", "grade"))
+    found = graded(docs.filter("doc_id between 600 and 899"), model).collect()
+    assert sum(r.accepted == r.doc_id % 2 for r in found) > 0.95 * len(found)
+    assert graded(docs.filter("doc_id = 900"), model).first().chance is not None
+
+
 def test_toxicity_on_held_out_documents_and_misspellings(spark, labelled):
     # Texts of quality 0 are garbled, and many of them no longer contain the words they were labelled for.
     held, labelled = jobs.id_remainder() == 0, labelled.filter("quality = 1")
